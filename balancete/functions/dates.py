@@ -21,8 +21,8 @@ def parse_period(c: Column | str) -> Column:
     """ISO date first, then day-first; impossible dates and other text give NULL."""
     c = _col(c)
     return (
-        F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-M-d")))
-        .when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, F.lit("d/M/yyyy")))
+        F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-M-d"))
+        .when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, "d/M/yyyy"))
         .otherwise(F.lit(None).cast("date"))
     )
 

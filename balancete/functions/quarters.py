@@ -47,4 +47,4 @@ def first_year(text: Column | str) -> Column:
 
 def quarter_start(year: Column, quarter: Column) -> Column:
     """First day of the quarter; NULL when year is NULL or quarter is not 1-4."""
-    return F.when(quarter.between(1, 4), F.try_make_date(year, quarter * 3 - 2, F.lit(1)))
+    return F.when(year.isNotNull() & quarter.between(1, 4), F.make_date(year, quarter * 3 - 2, F.lit(1)))

@@ -32,32 +32,40 @@ def repair_tax_id(c: Column | str) -> Column:
     ).otherwise(stripped)
 
 
-def _digit(s: Column, i: int) -> Column:
-    return F.substring(s, i, 1).try_cast("int")
+def _check_digit(digits: Column, weights: tuple[int, ...]) -> Column:
+    """Mod-11 check digit over the first len(weights) digits of an int array."""
+    products = F.zip_with(
+        F.slice(digits, 1, len(weights)), F.array(*[F.lit(w) for w in weights]), lambda d, w: d * w
+    )
+    r = F.aggregate(products, F.lit(0), lambda acc, x: acc + x) % 11
+    return F.when(r < 2, F.lit(0)).otherwise(11 - r)
 
 
-def _check_digit(s: Column, weights: tuple[int, ...]) -> Column:
-    total = sum((_digit(s, i + 1) * w for i, w in enumerate(weights)), F.lit(0))
-    r = total % 11
-    return F.when(r < 2, F.lit(0)).otherwise(11 - r)
+def _valid_padded(p: Column) -> Column:
+    digits = F.transform(F.split(p, ""), lambda ch: ch.cast("int"))
+    return (
+        (F.length(p) == TAX_ID_LENGTH)
+        & ~p.rlike(r"^([0-9])\1{13}$")
+        & (_check_digit(digits, FIRST_WEIGHTS) == F.element_at(digits, 13))
+        & (_check_digit(digits, SECOND_WEIGHTS) == F.element_at(digits, 14))
+    )
 
 
 def is_valid_tax_id(c: Column | str) -> Column:
     """True when the id's digits (10-13 digits left-padded to 14) form a valid CNPJ.
 
     Punctuation is ignored; a single repeated digit, any other length, NULL and
-    empty text are invalid. Never returns NULL.
+    empty text are invalid. Never returns NULL. The padded digits are computed
+    once and the checks run as array functions over them, which keeps the
+    generated code small inside larger plans.
     """
     digits = F.regexp_replace(_col(c), r"[^0-9]", "")
     n = F.length(digits)
     padded = F.when((n >= 10) & (n < TAX_ID_LENGTH), F.lpad(digits, TAX_ID_LENGTH, "0")).otherwise(digits)
-    ok = (
-        (F.length(padded) == TAX_ID_LENGTH)
-        & ~padded.rlike(r"^([0-9])\1{13}$")
-        & (_check_digit(padded, FIRST_WEIGHTS) == _digit(padded, 13))
-        & (_check_digit(padded, SECOND_WEIGHTS) == _digit(padded, 14))
+    checked = F.transform(
+        F.array(padded), lambda p: F.when(F.length(p) == TAX_ID_LENGTH, _valid_padded(p)).otherwise(F.lit(False))
     )
-    return F.coalesce(F.when(F.length(padded) == TAX_ID_LENGTH, ok), F.lit(False))
+    return F.coalesce(F.element_at(checked, 1), F.lit(False))
 
 
 def mask_tax_id(c: Column | str) -> Column:
