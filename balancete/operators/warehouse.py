@@ -17,7 +17,7 @@ from balancete.functions.text import blank_to_null
 from balancete.operators.ledger import consolidate_ledger
 from balancete.operators.registry import dedupe_registry
 from balancete.sources.tables import CARRIER_DIM, EXPENSE_FACTS, Tables
-from balancete.workspace import new_folder
+from balancete.workspace import new_folder, path_exists
 
 DIM_COLUMNS = ["reg_ans", "cnpj", "razao_social", "uf", "modalidade"]
 FACT_COLUMNS = ["id", "data_trimestre", "reg_ans", "conta_contabil", "vl_saldo_final"]
@@ -114,17 +114,11 @@ class Warehouse:
     def rejects_path(self) -> str:
         return f"{self.root}/fact_rejects"
 
-    def exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hadoop_path.getFileSystem(conf).exists(hadoop_path)
-
     def create_if_absent(self, dim: DataFrame, facts: DataFrame) -> None:
         """Create both tables from initial contents unless they already exist."""
-        if not self.exists(self.dim_path):
+        if not path_exists(self.spark, self.dim_path):
             dim.select(*DIM_COLUMNS).write.mode("errorifexists").parquet(self.dim_path)
-        if not self.exists(self.fact_path):
+        if not path_exists(self.spark, self.fact_path):
             (facts.select(*FACT_COLUMNS).write.mode("errorifexists")
              .partitionBy("data_trimestre").parquet(self.fact_path))
 
