@@ -76,15 +76,17 @@ def nonzero_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
     return matched_ledger(lines, needle).filter(~F.col("amount").eqNullSafe(F.lit(0).cast(MONEY)))
 
 
-def consolidate_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
-    """The consolidated ledger: matched, parsed, dated, zero-free and de-duplicated.
-
-    A line is a copy when carrier, period, account, amount and stripped description
-    are equal (NULLs equal). ``dropDuplicates`` is a hash aggregate with map-side
-    combine, so copies are removed before the shuffle. The description is dropped
-    afterwards, so output rows may look identical and all are kept.
+def consolidate_matched(matched: DataFrame) -> DataFrame:
+    """Zero-free, de-duplicated consolidated ledger from matched, parsed lines.
+
+    ``matched`` has period, carrier_id, account, description and amount. A line
+    is a copy when all five are equal (NULLs equal). ``dropDuplicates`` is a hash
+    aggregate with map-side combine, so copies are removed before the shuffle.
+    The description is dropped afterwards, so output rows may look identical and
+    all are kept.
     """
-    deduped = nonzero_ledger(lines, needle).dropDuplicates(DEDUP_KEYS)
+    nonzero = matched.filter(~F.col("amount").eqNullSafe(F.lit(0).cast(MONEY)))
+    deduped = nonzero.dropDuplicates(DEDUP_KEYS)
     return deduped.select(
         "period",
         "carrier_id",
@@ -97,6 +99,11 @@ def consolidate_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFra
     )
 
 
+def consolidate_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
+    """The consolidated ledger of raw lines: matched, parsed, dated, zero-free, de-duplicated."""
+    return consolidate_matched(matched_ledger(lines, needle))
+
+
 def duplicate_report(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
     """Groups of consolidated-ledger lines filed at least twice, with their copy count."""
     return (

@@ -17,7 +17,7 @@ from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, TimestampType
+from pyspark.sql.types import DecimalType
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -42,12 +42,8 @@ def as_text(df: DataFrame, money_decimals: int = 2) -> DataFrame:
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, DecimalType):
-            c = F.format_string(f"%.{money_decimals}f", c)
-        elif isinstance(field.dataType, (DateType, TimestampType)):
-            c = c.cast("string")
-        else:
-            c = c.cast("string")
-        cols.append(c.alias(field.name))
+            c = F.round(c, money_decimals).cast(f"decimal(38,{money_decimals})")
+        cols.append(c.cast("string").alias(field.name))
     return df.select(*cols)
 
 
