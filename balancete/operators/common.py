@@ -37,10 +37,11 @@ def rows_at_latest(facts: DataFrame, period: str = "data_trimestre") -> DataFram
 def divide_rounded(num: Column, den: Column, scale: int) -> Column:
     """num / den rounded half-up to ``scale`` decimals, exactly.
 
-    The operands are narrowed so Spark's decimal division keeps 15 fractional
-    digits, enough that the final half-up rounding is decided on the exact quotient.
+    Both operands are cents-precise decimals narrow enough that Spark's decimal
+    division keeps 14 fractional digits, so the final half-up rounding is decided
+    on the exact quotient rather than on a rounded one.
     """
-    q = num.cast("decimal(24,2)") / den.cast("decimal(12,0)")
+    q = num.cast("decimal(24,2)") / den.cast("decimal(20,2)")
     return F.round(q, scale)
 
 
