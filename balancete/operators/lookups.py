@@ -58,13 +58,20 @@ def lookup_carrier(dim: DataFrame, tax_ids: DataFrame) -> DataFrame:
     return best.select("tax_id", *[F.col(f"c.{c}").alias(c) for c in DIM_COLUMNS])
 
 
-def expense_history(facts: DataFrame, dim: DataFrame, tax_ids: DataFrame) -> DataFrame:
-    """Every fact row (all levels and periods) of the carrier behind each tax id, newest first."""
+HISTORY_ORDERS = {
+    "date": [F.col("data_trimestre").desc(), F.col("id").asc()],
+    "amount": [F.col("vl_saldo_final").desc(), F.col("id").asc()],
+}
+
+
+def expense_history(facts: DataFrame, dim: DataFrame, tax_ids: DataFrame, order_by: str = "date") -> DataFrame:
+    """Every fact row (all levels and periods) of the carrier behind each tax id.
+
+    Newest first by default; ``order_by="amount"`` sorts by amount instead, ties by id.
+    """
     carriers = lookup_carrier(dim, tax_ids).select("reg_ans")
     rows = facts.join(carriers, "reg_ans", "left_semi")
-    return rows.select("id", "data_trimestre", "conta_contabil", "vl_saldo_final").orderBy(
-        F.col("data_trimestre").desc(), F.col("id").asc()
-    )
+    return rows.select("id", "data_trimestre", "conta_contabil", "vl_saldo_final").orderBy(*HISTORY_ORDERS[order_by])
 
 
 def tax_id_frame(spark: SparkSession, tax_ids: list[str]) -> DataFrame:
