@@ -58,10 +58,8 @@ def lookup_carrier(dim: DataFrame, tax_ids: DataFrame) -> DataFrame:
     return best.select("tax_id", *[F.col(f"c.{c}").alias(c) for c in DIM_COLUMNS])
 
 
-HISTORY_ORDERS = {
-    "date": [F.col("data_trimestre").desc(), F.col("id").asc()],
-    "amount": [F.col("vl_saldo_final").desc(), F.col("id").asc()],
-}
+# Sort keys of a carrier's history: the chosen column descending, then the id.
+HISTORY_ORDERS = {"date": "data_trimestre", "amount": "vl_saldo_final"}
 
 
 def expense_history(facts: DataFrame, dim: DataFrame, tax_ids: DataFrame, order_by: str = "date") -> DataFrame:
@@ -71,7 +69,9 @@ def expense_history(facts: DataFrame, dim: DataFrame, tax_ids: DataFrame, order_
     """
     carriers = lookup_carrier(dim, tax_ids).select("reg_ans")
     rows = facts.join(carriers, "reg_ans", "left_semi")
-    return rows.select("id", "data_trimestre", "conta_contabil", "vl_saldo_final").orderBy(*HISTORY_ORDERS[order_by])
+    return rows.select("id", "data_trimestre", "conta_contabil", "vl_saldo_final").orderBy(
+        F.col(HISTORY_ORDERS[order_by]).desc(), F.col("id").asc()
+    )
 
 
 def tax_id_frame(spark: SparkSession, tax_ids: list[str]) -> DataFrame:
