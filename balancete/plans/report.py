@@ -20,7 +20,8 @@ from balancete.operators.quality import clean_rows, quarantine_rows, validate_sp
 from balancete.operators.registry import dedupe_registry, enrich_with_registry
 from balancete.operators.summary import carrier_summary, ranked_summary
 from balancete.sinks.files import write_csv, write_zipped_csv
-from balancete.sources.archives import archive_status, decode_archives, detect_quarters, ingested_lines
+from balancete.functions.quarters import detect_quarter, file_name, folder_year
+from balancete.sources.archives import archive_status, decode_archives, ingested_lines
 from balancete.sources.manifest import BASE_URL, filing_manifest, latest_filings
 from balancete.sources.tables import Tables
 from balancete.workspace import materialize, new_folder
@@ -32,11 +33,14 @@ SUMMARY_MEMBER = "despesas_agregadas.csv"
 
 
 def archives_to_fetch(archives: DataFrame, pages: DataFrame, n: int = 3, base_url: str = BASE_URL) -> DataFrame:
-    """Landed archives of the quarters of the ``n`` newest files the download site lists."""
+    """Landed archives of the quarters of the ``n`` newest files the download site lists.
+
+    The newest quarters are at most ``n`` rows, so they are broadcast and the
+    archives (with their bytes) are filtered where they are, without a shuffle.
+    """
     newest = latest_filings(filing_manifest(pages, base_url), n).select("year", "quarter").distinct()
-    landed = detect_quarters(archives).select("path", "year", "quarter")
-    chosen = landed.join(F.broadcast(newest), ["year", "quarter"], "left_semi").select("path")
-    return archives.join(chosen, "path", "left_semi")
+    located = archives.withColumn("year", folder_year("path")).withColumn("quarter", detect_quarter(file_name("path")))
+    return located.join(F.broadcast(newest), ["year", "quarter"], "left_semi").drop("year", "quarter")
 
 
 def ingested_to_matched(ingested: DataFrame) -> DataFrame:

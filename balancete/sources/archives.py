@@ -153,9 +153,12 @@ def decode_archives(archives: DataFrame) -> DataFrame:
     """Raw text lines of each archive's data member plus one status row per archive.
 
     Status rows have ``line_no`` 0 and the archive's ``status``; data lines count from 1. A failing
-    archive only produces its status row; it never stops the others.
+    archive only produces its status row; it never stops the others. Archives are
+    spread over tasks by path first (AQE packs small ones together by size), so a
+    table stored in a few files is still decoded in parallel.
     """
-    return archives.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    spread = archives.select("path", "content").repartition("path")
+    return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
 def ingested_lines(decoded: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
