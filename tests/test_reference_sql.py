@@ -18,6 +18,7 @@ MODULES = [
     "balancete.operators.registry",
     "balancete.operators.summary",
     "balancete.operators.warehouse",
+    "balancete.sources.archives",
 ]
 
 
