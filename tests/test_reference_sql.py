@@ -19,6 +19,8 @@ MODULES = [
     "balancete.operators.summary",
     "balancete.operators.warehouse",
     "balancete.sources.archives",
+    "balancete.sources.html",
+    "balancete.sources.manifest",
 ]
 
 
