@@ -62,7 +62,10 @@ def _archive_writer(folder: str, member: str, columns: list[str]):
         data = io.BytesIO()
         with zipfile.ZipFile(data, "w", compression=zipfile.ZIP_DEFLATED) as zf:
             zf.writestr(member, buffer.getvalue().encode("utf-8"))
-        filesystem, root = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+        if "://" in folder:
+            filesystem, root = pafs.FileSystem.from_uri(folder)
+        else:
+            filesystem, root = pafs.LocalFileSystem(), folder.removeprefix("file:")
         filesystem.create_dir(root, recursive=True)
         target = f"{root}/part-{part:05d}.zip"
         with filesystem.open_output_stream(target) as out:
