@@ -107,14 +107,15 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[: offsets[-1]], offsets
 
 
-def split_words(texts: pa.Array, inside: np.ndarray, lower: bool = True) -> Words:
-    """Words of ``texts``: runs of bytes for which the table ``inside`` is true; a space never is."""
+def split_words(texts: pa.Array, kinds: np.ndarray, lower: bool = True) -> Words:
+    """Words of ``texts``: runs of bytes of one kind; kind 0 (false) separates, and a space is of it."""
     data, offsets = text_buffers(texts)
     if lower:
         data = LOWER[data]
-    word = np.concatenate(([False], inside[data]))
-    edges = np.flatnonzero(word[1:] != word[:-1])
-    return Words(data, edges[::2], edges[1::2], np.searchsorted(edges[::2], offsets))
+    kind = np.concatenate((kinds[:1] * 0, kinds[data]))
+    edges = np.flatnonzero(kind[1:] != kind[:-1])
+    starts = edges[kind[edges + 1] != 0]
+    return Words(data, starts, edges[kind[edges] != 0], np.searchsorted(starts, offsets))
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
