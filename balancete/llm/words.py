@@ -61,6 +61,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray  # one entry per text, and the number of words at the end
+    offsets: np.ndarray  # first byte of each text, and the number of bytes at the end
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -91,7 +92,8 @@ class Words:
         lengths = self.ends - self.starts
         ends = np.cumsum(lengths + 1) - 1
         data[ends] = 0x20
-        return Words(data, ends - lengths, ends, self.first)
+        offsets = np.concatenate(([0], ends + 1))[self.first]
+        return Words(data, ends - lengths, ends, self.first, offsets)
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +117,7 @@ def split_words(texts: pa.Array, kinds: np.ndarray, lower: bool = True) -> Words
     kind = np.concatenate((kinds[:1] * 0, kinds[data]))
     edges = np.flatnonzero(kind[1:] != kind[:-1])
     starts = edges[kind[edges + 1] != 0]
-    return Words(data, starts, edges[kind[edges] != 0], np.searchsorted(starts, offsets))
+    return Words(data, starts, edges[kind[edges] != 0], np.searchsorted(starts, offsets), offsets)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
