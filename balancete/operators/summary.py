@@ -9,8 +9,11 @@ from balancete.operators.common import TOTAL, divide_rounded
 from balancete.operators.quality import clean_rows, validate_split
 from balancete.operators.ledger import consolidate_ledger
 from balancete.operators.registry import dedupe_registry, enrich_with_registry
+from balancete.sinks.files import write_zipped_csv
 from balancete.sources.tables import Tables
+from balancete.workspace import materialize, new_folder
 
+SUMMARY_MEMBER = "despesas_agregadas.csv"
 GROUP_KEYS = ["carrier_id", "legal_name", "state", "modality"]
 
 
@@ -42,6 +45,35 @@ def carrier_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def summarise_ledger(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
+    """``carrier_summary`` of the clean lines of ``consolidated``, with per-carrier work done once per carrier.
+
+    Positive lines are first reduced to one row per carrier and period. Names, tax ids and states are
+    joined and checked on one row per carrier, so no join or check sees single lines.
+    """
+    periods = (
+        consolidated.filter(F.col("amount") > 0)
+        .groupBy("carrier_id", "period")
+        .agg(F.sum("amount").cast(TOTAL).alias("period_total"), F.stddev_samp("amount").alias("deviation"))
+    )
+    periods = materialize(periods, "carrier-periods")
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("account", "tax_id", "legal_name")]
+    carriers = periods.select("carrier_id").distinct().select("carrier_id", F.lit(None).cast("date").alias("period"), F.lit(1).alias("amount"), *nothing)
+    clean = clean_rows(validate_split(enrich_with_registry(carriers, dedupe_registry(registry)))).select(*GROUP_KEYS)
+    # A carrier without an id is never enriched, so equality on the id loses no clean row.
+    rows = materialize(periods.join(clean, "carrier_id"), "clean-carrier-periods")
+    at_latest = F.col("period") == rows.select(F.max("period")).scalar()
+    agg = rows.dropna(subset=GROUP_KEYS).groupBy(*GROUP_KEYS).agg(
+        F.max(F.when(at_latest, F.col("period_total"))).alias("total"),
+        F.max(F.when(at_latest, F.col("deviation"))).alias("std_dev"),
+        F.count_distinct(F.trunc("period", "quarter")).alias("active_quarters"),
+    )
+    avg = divide_rounded(F.col("total"), F.col("active_quarters"), 2).cast(TOTAL)
+    return agg.filter(F.col("total").isNotNull()).select(
+        *GROUP_KEYS, "total", F.coalesce("std_dev", F.lit(0.0)).alias("std_dev"), "active_quarters", avg.alias("avg_per_quarter")
+    )
+
+
 def ranked_summary(summary: DataFrame) -> DataFrame:
     """The summary in report order: total descending, then carrier id."""
     return summary.orderBy(F.col("total").desc(), *[F.col(k).asc() for k in GROUP_KEYS])
@@ -58,11 +90,20 @@ def clean_ledger(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return clean_rows(validate_split(enriched))
 
 
+def write_summary(summary: DataFrame, folder: str) -> None:
+    """The summary in report order as one CSV inside a ZIP archive."""
+    order = [F.col("total").desc(), *GROUP_KEYS]
+    write_zipped_csv(summary, folder, SUMMARY_MEMBER, order=order)
+
+
 def run_carrier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the summary as a zipped CSV and returns it."""
     t = Tables(spark, tables_dir)
-    return carrier_summary(clean_ledger(t.filing_lines(), t.carrier_registry()))
+    summary = materialize(summarise_ledger(consolidate_ledger(t.filing_lines()), t.carrier_registry()), "carrier-summary")
+    write_summary(summary, new_folder(spark, "summary-file"))
+    return summary
 
 
 def run_top_spender(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return top_spender(carrier_summary(clean_ledger(t.filing_lines(), t.carrier_registry())))
+    return top_spender(summarise_ledger(consolidate_ledger(t.filing_lines()), t.carrier_registry()))

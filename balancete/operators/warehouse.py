@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.tax_ids import repair_tax_id
@@ -17,11 +17,11 @@ from balancete.functions.text import blank_to_null
 from balancete.operators.ledger import consolidate_ledger
 from balancete.operators.registry import dedupe_registry
 from balancete.sources.tables import CARRIER_DIM, EXPENSE_FACTS, Tables
-from balancete.workspace import new_folder, path_exists
+from balancete.workspace import materialize, new_folder, path_exists
 
 DIM_COLUMNS = ["reg_ans", "cnpj", "razao_social", "uf", "modalidade"]
 FACT_COLUMNS = ["id", "data_trimestre", "reg_ans", "conta_contabil", "vl_saldo_final"]
-ID_PARTITIONS = 64
+ID_GROUPS = 16_384
 
 
 def new_carriers(dim: DataFrame, registry: DataFrame) -> DataFrame:
@@ -45,18 +45,20 @@ def load_dimension(dim: DataFrame, registry: DataFrame) -> DataFrame:
     return dim.select(*DIM_COLUMNS).unionByName(new_carriers(dim, registry))
 
 
-def assign_ids(rows: DataFrame, order: list[str], start: F.Column | int = 0,
-               partitions: int = ID_PARTITIONS) -> DataFrame:
+def assign_ids(rows: DataFrame, order: list[str], start: int = 0) -> DataFrame:
     """Adds a bigint ``id``, unique within ``rows`` and the same on every rerun.
 
-    Rows are range-partitioned and sorted by ``order`` (a fixed number of ranges,
-    so AQE keeps them), then numbered by ``monotonically_increasing_id``: the
-    partition index in the high bits, the position in the low bits. No row ever
-    passes through a single task. Rows equal in every column are interchangeable.
+    The hash of ``order`` deals rows into a fixed number of groups. A row's id is the number of rows in
+    earlier groups plus its place in its own, so ids are consecutive and depend neither on
+    partitions nor on samples. Rows equal in every column are interchangeable.
     """
-    ranged = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    start_col = start if isinstance(start, F.Column) else F.lit(start)
-    return ranged.withColumn("id", start_col + F.monotonically_increasing_id())
+    grouped = rows.withColumn("id_group", F.pmod(F.xxhash64(*order), F.lit(ID_GROUPS)))
+    earlier = Window.orderBy("id_group").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = grouped.groupBy("id_group").agg(F.count("*").alias("size"))  # ID_GROUPS rows at most
+    offsets = sizes.select("id_group", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("id_group").orderBy(*order))
+    numbered = grouped.withColumn("place", place).join(F.broadcast(offsets), "id_group")
+    return numbered.withColumn("id", F.lit(start) + F.col("offset") + F.col("place") - 1).drop("id_group", "place", "offset")
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class FactLoad:
     rejects: DataFrame
 
 
-def load_fact(consolidated: DataFrame, dim: DataFrame, start: F.Column | int = 0) -> FactLoad:
+def load_fact(consolidated: DataFrame, dim: DataFrame, start: int = 0) -> FactLoad:
     """Consolidated lines of known carriers as fact rows with surrogate ids.
 
     Lines whose carrier is not in the dimension are skipped (NULL never matches);
@@ -80,7 +82,7 @@ def load_fact(consolidated: DataFrame, dim: DataFrame, start: F.Column | int = 0
         F.when(F.col("account").isNull(), F.lit("missing account")),
         F.when(F.col("amount").isNull(), F.lit("missing amount")),
     )
-    flagged = known.withColumn("reject_reason", reason)
+    flagged = materialize(known.withColumn("reject_reason", reason), "flagged-facts")
     rejects = flagged.filter(F.col("reject_reason") != "")
     good = flagged.filter(F.col("reject_reason") == "").select(
         F.col("period").alias("data_trimestre"),
@@ -147,7 +149,10 @@ def merge_periods(wh: Warehouse, consolidated: DataFrame) -> None:
     staged_path = new_folder(spark, "fact-batch")
     batch_load.rows.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    batch_load.rejects.write.mode("append").parquet(wh.rejects_path)
+    # A batch is named by its contents, so that loading it again replaces its own rejects.
+    rejects = batch_load.rejects
+    digest = rejects.agg(F.count("*"), F.sum(F.xxhash64(*rejects.columns).cast("decimal(20,0)"))).first()
+    rejects.write.mode("overwrite").parquet(f"{wh.rejects_path}/batch={digest[0]}_{digest[1] or 0}")
 
     periods = staged.select("data_trimestre").distinct()
     kept = wh.facts().join(F.broadcast(periods), "data_trimestre", "left_anti")
@@ -195,13 +200,15 @@ def _seeded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 def run_load_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return load_dimension(t.carrier_dim(), t.carrier_registry())
+    return materialize(load_dimension(t.carrier_dim(), t.carrier_registry()), "carrier-dimension")
 
 
 def run_load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     dim = load_dimension(t.carrier_dim(), t.carrier_registry())
-    return load_fact(consolidate_ledger(t.filing_lines()), dim).rows
+    load = load_fact(consolidate_ledger(t.filing_lines()), dim)
+    materialize(load.rejects, "fact-rejects")
+    return load.rows
 
 
 def run_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from balancete.functions.text import strip_ws
 from balancete.operators.ledger import consolidate_matched
 from balancete.operators.quality import clean_rows, quarantine_rows, validate_split
 from balancete.operators.registry import dedupe_registry, enrich_with_registry
-from balancete.operators.summary import carrier_summary, ranked_summary
+from balancete.operators.summary import carrier_summary, ranked_summary, write_summary
 from balancete.sinks.files import write_csv, write_zipped_csv
 from balancete.functions.quarters import detect_quarter, file_name, folder_year
 from balancete.sources.archives import archive_status, decode_archives, ingested_lines
@@ -29,7 +29,6 @@ from balancete.workspace import materialize, new_folder
 # Output names of the report, as the downstream consumers expect them.
 CONSOLIDATED_MEMBER = "consolidado_despesas.csv"
 ENRICHED_MEMBER = "enriched_data.csv"
-SUMMARY_MEMBER = "despesas_agregadas.csv"
 
 
 def archives_to_fetch(archives: DataFrame, pages: DataFrame, n: int = 3, base_url: str = BASE_URL) -> DataFrame:
@@ -71,7 +70,7 @@ def report_etl(
 ) -> ReportOutputs:
     """Run the report: fetch list, decode, consolidate, enrich, validate, summarise, write."""
     decoded = materialize(decode_archives(archives_to_fetch(archives, pages, n)), "report-decoded")
-    consolidated = consolidate_matched(ingested_to_matched(ingested_lines(decoded)))
+    consolidated = materialize(consolidate_matched(ingested_to_matched(ingested_lines(decoded))), "report-consolidated")
     write_zipped_csv(consolidated, f"{out_dir}/consolidated", CONSOLIDATED_MEMBER)
 
     enriched = enrich_with_registry(consolidated, dedupe_registry(registry))
@@ -81,7 +80,7 @@ def report_etl(
     write_csv(quarantine_rows(validated), f"{out_dir}/quarantine")
 
     summary = ranked_summary(carrier_summary(clean_rows(validated)))
-    write_zipped_csv(summary, f"{out_dir}/summary", SUMMARY_MEMBER, single=True)
+    write_summary(summary, f"{out_dir}/summary")
     return ReportOutputs(out_dir, archive_status(decoded), summary)
 
 

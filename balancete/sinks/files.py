@@ -15,9 +15,11 @@ from collections.abc import Iterator
 import pandas as pd
 from pyarrow import fs as pafs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType
+
+from balancete.workspace import qualified_path
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -37,12 +39,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def as_text(df: DataFrame, money_decimals: int = 2) -> DataFrame:
-    """Every column as text: decimals with fixed decimals, dates ISO, ids unchanged."""
+    """Every column as text: decimals and doubles with fixed decimals, dates ISO, ids unchanged."""
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
-        if isinstance(field.dataType, DecimalType):
-            c = F.round(c, money_decimals).cast(f"decimal(38,{money_decimals})")
+        if isinstance(field.dataType, DecimalType | DoubleType):
+            c = F.round(c.cast(f"decimal(38,{money_decimals + 4})"), money_decimals).cast(f"decimal(38,{money_decimals})")
         cols.append(c.cast("string").alias(field.name))
     return df.select(*cols)
 
@@ -50,43 +52,37 @@ def as_text(df: DataFrame, money_decimals: int = 2) -> DataFrame:
 def _archive_writer(folder: str, member: str, columns: list[str]):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        buffer = io.StringIO()
-        rows = 0
-        header = True
-        for batch in batches:
-            batch.to_csv(buffer, sep=";", index=False, header=header, lineterminator="\n")
-            header = False
-            rows += len(batch)
-        if header:
-            pd.DataFrame(columns=columns).to_csv(buffer, sep=";", index=False, lineterminator="\n")
-        data = io.BytesIO()
-        with zipfile.ZipFile(data, "w", compression=zipfile.ZIP_DEFLATED) as zf:
-            zf.writestr(member, buffer.getvalue().encode("utf-8"))
         if "://" in folder:
             filesystem, root = pafs.FileSystem.from_uri(folder)
         else:
             filesystem, root = pafs.LocalFileSystem(), folder.removeprefix("file:")
         filesystem.create_dir(root, recursive=True)
-        target = f"{root}/part-{part:05d}.zip"
-        with filesystem.open_output_stream(target) as out:
-            out.write(data.getvalue())
+        target, rows = f"{root}/part-{part:05d}.zip", 0
+        # Compressed batch by batch, so that no more than one batch is held.
+        with filesystem.open_output_stream(target) as out, zipfile.ZipFile(out, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+            with zf.open(member, "w", force_zip64=True) as text:
+                text.write(pd.DataFrame(columns=columns).to_csv(sep=";", index=False, lineterminator="\n").encode())
+                for batch in batches:
+                    text.write(batch.to_csv(sep=";", index=False, header=False, lineterminator="\n").encode())
+                    rows += len(batch)
         yield pd.DataFrame({"archive": [target], "rows": [rows]})
 
     return write
 
 
 def write_zipped_csv(
-    df: DataFrame, folder: str, member: str, *, single: bool = False, money_decimals: int = 2
+    df: DataFrame, folder: str, member: str, *, order: list[Column | str] | None = None, money_decimals: int = 2
 ) -> DataFrame:
     """Write ``df`` as ZIP archives under ``folder``, each holding one CSV ``member``.
 
-    Returns the table of written archives and their row counts (already computed).
-    With ``single`` the rows are first gathered into one partition, which suits
-    bounded results only.
+    Returns the table of written archives and their row counts (already computed). Each
+    partition becomes an archive. With ``order`` the rows go to a single archive in that
+    order, which suits bounded results only. A folder without a scheme is on Spark's default file system.
     """
+    if order is not None:
+        df = df.repartition(1).sortWithinPartitions(*order)
     text = as_text(df, money_decimals)
-    if single:
-        text = text.coalesce(1)
+    folder = qualified_path(df.sparkSession, folder)
     written = text.mapInPandas(_archive_writer(folder, member, text.columns), "archive string, rows long")
     return written.sparkSession.createDataFrame(written.collect(), "archive string, rows long")
 

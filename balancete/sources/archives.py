@@ -8,9 +8,13 @@ de-duplication) runs as ordinary Spark expressions. Archive rows arrive as a
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
+import lzma
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,7 +25,7 @@ from balancete.functions.amounts import parse_locale_amount
 from balancete.functions.quarters import detect_quarter, file_name, folder_year
 from balancete.functions.text import strip_ws
 from balancete.operators.ledger import CLAIMS_NEEDLE
-from balancete.sources.tables import Tables
+from balancete.sources.tables import FILING_ARCHIVES, Tables
 from balancete.workspace import materialize
 
 # Header names of a filing CSV member, and the ones the report reads.
@@ -34,16 +38,33 @@ DECODED_SCHEMA = (
     "descricao string, vl_saldo_inicial string, vl_saldo_final string, status string"
 )
 LINES_PER_BATCH = 50_000
+CHARACTERS_PER_BATCH = 8_000_000
+PIECE_BYTES = 1 << 20
 
 # Reasons an archive yields no lines.
 NOT_A_ZIP = "not a readable ZIP"
 NO_DATA_MEMBER = "no .csv or .xlsx member"
 XLSX_MEMBER = "data member is .xlsx"
+UNREADABLE = "member cannot be unpacked"
 NOT_UTF8 = "member is not valid UTF-8"
 NO_DESCRIPTION = "no DESCRICAO column"
 NO_DATA_LINES = "no data lines"
 OK = "ok"
 
+# Short names of the reasons, as the status table has them.
+OUTCOMES = {
+    NOT_A_ZIP: "not_zip",
+    NO_DATA_MEMBER: "no_data_file",
+    XLSX_MEMBER: "spreadsheet",
+    UNREADABLE: "unreadable",
+    NOT_UTF8: "not_utf8",
+    NO_DESCRIPTION: "no_description",
+    NO_DATA_LINES: "no_lines",
+    OK: "ok",
+}
+# Damaged data, a missing password, an unknown method of compression.
+UNREADABLE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, NotImplementedError, ValueError)
+
 
 def _open_zip(content: bytes) -> zipfile.ZipFile | None:
     try:
@@ -88,52 +109,103 @@ def _status_row(source: str, status: str) -> dict:
     return {"source_file": source, "line_no": 0, "status": status}
 
 
-def _decode_archive(path: str, content: bytes | None) -> Iterator[list[dict]]:
-    """Yields batches of decoded lines of one archive, ending with its status row."""
-    source = path.rsplit("/", 1)[-1]
+def _data_member(content: bytes | None) -> tuple[zipfile.ZipFile | None, str | None, str]:
+    """The archive, its first data member, and what keeps the member from being read ('ok' if nothing).
+
+    The member is unpacked once in small pieces and not kept, so that damage at its end
+    is known before any of its lines is used.
+    """
     zf = _open_zip(content) if content is not None else None
     if zf is None:
-        yield [_status_row(source, NOT_A_ZIP)]
-        return
-    member = next((i for i in zf.infolist() if i.filename.lower().endswith(DATA_MEMBER_SUFFIXES)), None)
+        return None, None, NOT_A_ZIP
+    member = next((i.filename for i in zf.infolist() if i.filename.lower().endswith(DATA_MEMBER_SUFFIXES)), None)
     if member is None:
-        yield [_status_row(source, NO_DATA_MEMBER)]
-        return
-    if member.filename.lower().endswith(".xlsx"):
-        yield [_status_row(source, XLSX_MEMBER)]
-        return
+        return zf, None, NO_DATA_MEMBER
+    if member.lower().endswith(".xlsx"):
+        return zf, member, XLSX_MEMBER
+    decoder, problem = codecs.getincrementaldecoder("utf-8")(), OK
     try:
-        text = zf.read(member).decode("utf-8")
-    except (UnicodeDecodeError, zipfile.BadZipFile, OSError, ValueError):
-        yield [_status_row(source, NOT_UTF8)]
-        return
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=";", quotechar='"', doublequote=True)
-    header = next(reader, None)
-    if header is None:
-        yield [_status_row(source, NO_DATA_LINES)]
+        with zf.open(member) as raw:
+            while piece := raw.read(PIECE_BYTES):
+                if problem == OK:
+                    try:
+                        decoder.decode(piece)
+                    except UnicodeDecodeError:
+                        problem = NOT_UTF8
+        if problem == OK:
+            decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        problem = NOT_UTF8
+    except UNREADABLE_ERRORS:
+        problem = UNREADABLE
+    return zf, member, problem
+
+
+def _records(zf: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
+    """Header and lines of a CSV member, blank lines left out; fields may have any length."""
+    csv.field_size_limit(sys.maxsize)
+    with zf.open(member) as raw, io.TextIOWrapper(raw, encoding="utf-8", newline="") as text:
+        yield from filter(None, csv.reader(text, delimiter=";", quotechar='"', doublequote=True))
+
+
+def _field_places(header: list[str] | None) -> dict[str, int]:
+    names = [h.lstrip("\ufeff").strip().upper() for h in header or []]
+    return {f: names.index(f) for f in LEDGER_FIELDS if f in names}
+
+
+def _decode_archive(path: str, content: bytes | None) -> Iterator[list[dict]]:
+    """Yields batches of decoded lines of one archive, ending with its status row."""
+    source = path.rsplit("/", 1)[-1]
+    zf, member, problem = _data_member(content)
+    if problem != OK:
+        yield [_status_row(source, problem)]
         return
-    names = [h.lstrip("\ufeff").strip().upper() for h in header]
-    if "DESCRICAO" not in names:
+    records = _records(zf, member)
+    header = next(records, None)
+    index = _field_places(header)
+    if header is not None and "DESCRICAO" not in index:
         yield [_status_row(source, NO_DESCRIPTION)]
         return
-    index = {f: names.index(f) for f in LEDGER_FIELDS if f in names}
     batch: list[dict] = []
-    n = 0
-    for record in reader:
-        n += 1
+    n = held = 0
+    for n, record in enumerate(records, 1):
         row = {"source_file": source, "line_no": n, "status": None}
-        for field in LEDGER_FIELDS:
-            i = index.get(field)
-            value = record[i] if i is not None and i < len(record) else None
-            row[field.lower()] = value if value != "" else None
+        for field, i in index.items():
+            row[field.lower()] = (record[i] if i < len(record) else None) or None
         batch.append(row)
-        if len(batch) >= LINES_PER_BATCH:
+        held += sum(map(len, record))
+        if len(batch) >= LINES_PER_BATCH or held >= CHARACTERS_PER_BATCH:
             yield batch
-            batch = []
+            batch, held = [], 0
     batch.append(_status_row(source, OK if n else NO_DATA_LINES))
     yield batch
 
 
+def _archive_outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for listing, path, content in zip(batch["listing"], batch["path"], batch["content"]):
+            zf, member, problem = _data_member(content)
+            lines = kept = 0
+            if problem == OK:
+                records = _records(zf, member)
+                place = _field_places(next(records, None)).get("DESCRICAO")
+                for lines, record in enumerate(records, 1):
+                    kept += place is not None and place < len(record) and CLAIMS_NEEDLE.lower() in record[place].lower()
+                problem = NO_DESCRIPTION if place is None and lines else OK if lines else NO_DATA_LINES
+                if place is None:
+                    lines = kept = 0
+            out.append((listing, path, member, OUTCOMES[problem], lines, kept))
+        yield pd.DataFrame(out, columns=["listing", "path", "member", "outcome", "data_lines", "kept_lines"])
+
+
+def archive_outcomes(archives: DataFrame) -> DataFrame:
+    """Per archive (listing, path, content): its data member, whether it could be read, and its lines."""
+    spread = archives.select("listing", "path", "content").repartition("path")
+    schema = "listing string, path string, member string, outcome string, data_lines bigint, kept_lines bigint"
+    return spread.mapInPandas(_archive_outcomes, schema)
+
+
 _DECODED_COLUMNS = [c.split()[0] for c in DECODED_SCHEMA.split(", ")]
 
 
@@ -198,6 +270,14 @@ def run_detect_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decodes every archive once into a stored table, then returns its claims-expense lines."""
+    """Decodes every archive once, stores its claims-expense lines and a status table, and returns the lines."""
     decoded = materialize(decode_archives(Tables(spark, tables_dir).filing_archives()), "decoded-archives")
-    return ingested_lines(decoded)
+    materialize(archive_status(decoded), "archive-status")
+    return materialize(ingested_lines(decoded), "ingested-lines")
+
+
+def run_archive_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores and returns the status of every quarterly and annual archive."""
+    t = Tables(spark, tables_dir)
+    both = [t.read(name).select(F.lit(name).alias("listing"), "path", "content") for name in (FILING_ARCHIVES, "annual_archives")]
+    return materialize(archive_outcomes(both[0].unionByName(both[1])), "archive-outcomes")

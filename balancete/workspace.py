@@ -56,3 +56,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     return hadoop_path.getFileSystem(conf).exists(hadoop_path)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system Spark resolves it to."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return hadoop_path.getFileSystem(conf).makeQualified(hadoop_path).toString()

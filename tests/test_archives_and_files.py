@@ -106,7 +106,7 @@ def test_zipped_csv_round_trip(spark, tmp_path):
         [("000515", Decimal("1234.5"), "a;b \"q\""), ("000001", None, "  spaced  ")],
         "carrier_id string, total decimal(28,2), note string",
     ).orderBy("carrier_id")
-    write_zipped_csv(df, str(tmp_path / "out"), "summary.csv", single=True)
+    write_zipped_csv(df, str(tmp_path / "out"), "summary.csv", order=df.columns)
     files = glob.glob(str(tmp_path / "out" / "*.zip"))
     assert len(files) == 1
     text = read_zipped_csv_text(files[0])
