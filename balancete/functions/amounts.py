@@ -12,16 +12,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_locale_amount(c: Column | str) -> Column:
+def parse_locale_amount(c: Column | str, junk: int | None = 0) -> Column:
     """Brazilian-formatted text ('1.234,56') to decimal(18,2).
 
     Every '.' is a thousands separator and is deleted, then ',' becomes the decimal
-    point. Text that is not then a number gives 0; NULL stays NULL. So '1234.56'
+    point. Text that is not then a number gives ``junk``; NULL stays NULL. So '1234.56'
     reads as 123456.00, as the filings' producer intends.
     """
     c = _col(c)
     normalised = F.replace(F.replace(c, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    parsed = F.coalesce(normalised.try_cast(MONEY), F.lit(0).cast(MONEY))
+    parsed = F.coalesce(normalised.try_cast(MONEY), F.lit(junk).cast(MONEY))
     return F.when(c.isNull(), F.lit(None).cast(MONEY)).otherwise(parsed)
 
 

@@ -136,6 +136,17 @@ def quarterly_expense_series(facts: DataFrame) -> DataFrame:
     return ytd.select(KEY, PERIOD, "ytd", value.cast(TOTAL).alias("quarter_value"))
 
 
+def carrier_quarter_expense_by_state(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Single-quarter expense per state; carriers without the preceding quarter are counted, not summed."""
+    quarters = quarterly_expense_series(facts).join(dim.select(KEY, "uf"), KEY)
+    value = F.col("quarter_value")
+    return quarters.groupBy("uf", PERIOD).agg(
+        F.sum(value).cast(TOTAL).alias("quarter_expense"),
+        F.count(value).alias("carriers"),
+        F.count_if(value.isNull()).alias("carriers_unknown"),
+    )
+
+
 def ytd_decreases(facts: DataFrame) -> DataFrame:
     """Leaf accounts whose YTD falls from one quarter to the next within a year."""
     per_account = (
@@ -539,3 +550,8 @@ def run_state_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_formatted_carrier_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return formatted_carrier_totals(*_facts_dim(spark, tables_dir))
+
+
+def run_carrier_quarter_expense_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return carrier_quarter_expense_by_state(t.expense_facts(), t.carrier_dim())

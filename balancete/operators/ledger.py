@@ -14,6 +14,7 @@ from balancete.functions.amounts import MONEY, parse_locale_amount
 from balancete.functions.dates import parse_period, period_label
 from balancete.functions.quarters import detect_quarter, first_year, quarter_start
 from balancete.functions.text import strip_ws
+from balancete.operators.common import TOTAL
 from balancete.sources.tables import Tables
 
 # Description of the claims-expense accounts ("expenses with claims / events").
@@ -134,6 +135,45 @@ def late_filing_rows(lines: DataFrame) -> DataFrame:
     return with_periods.filter(F.col("period") < F.col("file_period"))
 
 
+def ledger_restatements(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
+    """How far later filings moved each year-to-date balance from what was first filed.
+
+    An item is one description of a carrier, period and account, in any case. It is restated if it
+    arrived at two or more times. Zero balances count; lines with an unreadable balance don't.
+    """
+    readable = parse_locale_amount("vl_saldo_final", junk=None)
+    arrival = F.struct("landed_at", "source_file", "row_in_file")
+    filed = filter_description(lines, needle).select(
+        strip_ws("reg_ans").alias("carrier_id"),
+        parse_period("data").alias("period"),
+        F.col("cd_conta_contabil").alias("account"),
+        readable.alias("amount"),
+        F.sha2(F.lower("descricao"), 256).alias("item"),
+        arrival.alias("arrival"),
+    )
+    items = (
+        filed.dropna(subset=["carrier_id", "period", "account", "amount"])
+        .groupBy("carrier_id", "period", "account", "item")
+        .agg(
+            F.min_by("amount", "arrival").alias("first"),
+            F.max_by("amount", "arrival").alias("latest"),
+            F.min("arrival.landed_at").alias("first_at"),
+            F.max("arrival.landed_at").alias("last_at"),
+        )
+        .filter(F.col("first_at") < F.col("last_at"))
+    )
+    totals = items.groupBy("carrier_id", "period", "account").agg(
+        F.count("*").alias("restated_items"),
+        F.sum("first").cast(TOTAL).alias("first_balance"),
+        F.sum("latest").cast(TOTAL).alias("latest_balance"),
+        F.max("last_at").alias("last_landed_at"),
+    )
+    difference = (F.col("latest_balance") - F.col("first_balance")).cast("decimal(29,2)")
+    return totals.select(
+        "carrier_id", "period", "account", "restated_items", "first_balance", "latest_balance", difference.alias("difference"), "last_landed_at"
+    )
+
+
 def account_catalog(lines: DataFrame) -> DataFrame:
     """Account codes seen in the filings with level, usage and their descriptions.
 
@@ -199,3 +239,7 @@ def run_late_filing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_account_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_catalog(_lines(spark, tables_dir))
+
+
+def run_ledger_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_restatements(Tables(spark, tables_dir).filing_lines())

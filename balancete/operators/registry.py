@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,32 @@ def unmatched_carriers(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def registry_changes(listings: dict[str, DataFrame]) -> DataFrame:
+    """Names, states and modalities in which a carrier's later lines differ from its first.
+
+    ``listings`` are tables by name, in the order they were filed. Loads keep the first line, so these
+    are the changes they ignore. Empty texts count as missing.
+    """
+    fields = ["razao_social", "uf", "modalidade"]
+    lines = reduce(
+        DataFrame.unionByName,
+        (
+            table.select(
+                strip_ws("registro_operadora").alias("carrier_id"),
+                F.lit(name).alias("listing"),
+                F.struct(F.lit(order).alias("listing"), "file_row").alias("place"),
+                F.struct(*(F.when(F.col(f) != "", F.col(f)).alias(f) for f in fields)).alias("line"),
+            )
+            for order, (name, table) in enumerate(listings.items())
+        ),
+    )
+    first = lines.groupBy("carrier_id").agg(F.min("place").alias("first_place"), F.min_by("line", "place").alias("first"))
+    later = lines.join(first, "carrier_id").filter(F.col("place") != F.col("first_place"))
+    changes = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f"first.{f}").alias("kept_value"), F.col(f"line.{f}").alias("ignored_value")) for f in fields))
+    compared = later.select("carrier_id", "listing", "place.file_row", F.inline(changes))
+    return compared.filter(~F.col("kept_value").eqNullSafe(F.col("ignored_value")))
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, tables_dir)
     return consolidate_ledger(t.filing_lines()), dedupe_registry(t.carrier_registry())
@@ -102,3 +130,8 @@ def run_validate_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_unmatched_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_carriers(*_inputs(spark, tables_dir))
+
+
+def run_registry_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return registry_changes({name: t.read(name) for name in ("carrier_registry", "registry_relistings")})

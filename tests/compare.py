@@ -6,8 +6,6 @@ import math
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -24,7 +22,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, f"{x:.2f}") if isinstance(x, float) else (1, str(x)) for x in row)
+    return tuple((0, "") if x is None else (1, f"{x:.2f}") if isinstance(x, float | decimal.Decimal) else (1, str(x)) for x in row)
 
 
 def normalise(rows):

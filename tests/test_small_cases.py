@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancete.operators import analytics, audits, lookups, summary
-from balancete.operators.ledger import consolidate_ledger
+from balancete.operators.ledger import consolidate_ledger, ledger_restatements
 from balancete.operators.quality import validate_split
-from balancete.operators.registry import dedupe_registry, enrich_with_registry
+from balancete.operators.registry import dedupe_registry, enrich_with_registry, registry_changes
 
 NEEDLE = "Despesas com Eventos / Sinistros"
 LINE_SCHEMA = "data string, reg_ans string, cd_conta_contabil string, descricao string, vl_saldo_final string"
@@ -18,89 +18,74 @@ LINE_SCHEMA = "data string, reg_ans string, cd_conta_contabil string, descricao
 def test_consolidation_drops_zero_and_copies_keeps_reversals(spark):
     lines = spark.createDataFrame(
         [
-            ("2025-01-01", "111111", "1001", f"{NEEDLE} A", "500,00"),
-            ("2025-01-01", "111111", "1001", f"  {NEEDLE} A\t", "500,00"),
-            ("01/01/2025", "111111", "1001", f"{NEEDLE} Zero", "0,00"),
-            ("2025-02-01", " 222222", "2002", f"{NEEDLE} Reversal", "-100,00"),
-            ("2025-02-01", "333333", "2002", "Outra Despesa", "200,00"),
-            ("2025-02-01", "444444", "2002", f"{NEEDLE} missing amount", None),
+            ("2024-07-01", "310042", "41", f"{NEEDLE} / exames", "7.310,45"),
+            ("01/07/2024", "310042\t", "41", f"{NEEDLE} / exames  ", "7.310,45"),
+            ("2024-07-01", "310042", "41", f"{NEEDLE} / consultas", "7.310,45"),
+            ("2024-10-01", "310777", "4111", NEEDLE.upper(), "-88,09"),
+            ("2024-10-01", "310777", "4111", NEEDLE, "0,00"),
+            ("2024-10-01", "310778", "4111", "Receita financeira", "3,00"),
+            (None, "310779", "4111", NEEDLE, None),
         ],
         LINE_SCHEMA,
     )
-    rows = sorted(consolidate_ledger(lines).collect(), key=lambda r: r.carrier_id)
-    assert [(r.carrier_id, r.amount, r.year, r.quarter) for r in rows] == [
-        ("111111", Decimal("500.00"), 2025, 1),
-        ("222222", Decimal("-100.00"), 2025, 1),
-        ("444444", None, 2025, 1),
+    rows = sorted((r.carrier_id, str(r.amount), r.year, r.quarter) for r in consolidate_ledger(lines).collect())
+    assert rows == [
+        ("310042", "7310.45", 2024, 3),
+        ("310042", "7310.45", 2024, 3),
+        ("310777", "-88.09", 2024, 4),
+        ("310779", "None", None, None),
     ]
-    assert all(r.tax_id is None and r.legal_name is None for r in rows)
 
 
-def _registry(spark, rows):
-    return spark.createDataFrame(
-        rows, "registro_operadora string, cnpj string, razao_social string, modalidade string, uf string, file_row bigint"
-    )
+REGISTRY_SCHEMA = "registro_operadora string, cnpj string, razao_social string, modalidade string, uf string, file_row bigint"
 
 
 def test_enrichment_keeps_every_line_and_fills_unknowns(spark):
-    lines = spark.createDataFrame(
+    lines = spark.createDataFrame([("2024-07-01", c, "41", NEEDLE, "9,9") for c in ("310042", "310777", "310999", None)], LINE_SCHEMA)
+    registry = spark.createDataFrame(
         [
-            ("2025-01-01", "111111", "1001", NEEDLE, "500,0"),
-            ("2025-01-01", "222222", "1001", NEEDLE, "600,0"),
-            ("2025-01-01", "999999", "1001", NEEDLE, "700,0"),
+            (" 310042", "471935000237.0", "Vale do Ipê Planos", "Cooperativa", "", 7),
+            ("310042", "1", "Renamed later", "Other", "AC", 9),
+            ("310777", None, "", None, "TO", 8),
         ],
-        LINE_SCHEMA,
+        REGISTRY_SCHEMA,
     )
-    registry = _registry(spark, [
-        ("111111", "12345678000199", "Empresa Teste Um", "Medicina de Grupo", "SP", 1),
-        ("222222", "87654321000155", "Empresa Teste Dois", "Seguradora", "RJ", 2),
-        (" 111111 ", "99999999000199", "Later Line", "Other", "MG", 3),
-    ])
-    enriched = enrich_with_registry(consolidate_ledger(lines), dedupe_registry(registry))
-    rows = {r.carrier_id: r for r in enriched.collect()}
-    assert len(rows) == 3
-    assert (rows["111111"].tax_id, rows["111111"].legal_name, rows["111111"].state) == (
-        "12345678000199", "Empresa Teste Um", "SP")
-    assert (rows["999999"].tax_id, rows["999999"].modality, rows["999999"].state) == (None, "DESCONHECIDO", "ND")
-    reasons = {r.carrier_id: r.validation_errors for r in validate_split(enriched).collect()}
-    assert all(v.startswith("Invalid CNPJ; ") for v in reasons.values())
+    enriched = enrich_with_registry(consolidate_ledger(lines), dedupe_registry(registry)).collect()
+    got = {r.carrier_id: (r.tax_id, r.legal_name, r.state, r.modality) for r in enriched}
+    assert got == {
+        "310042": ("00471935000237", "Vale do Ipê Planos", "ND", "Cooperativa"),
+        "310777": (None, None, "TO", "DESCONHECIDO"),
+        "310999": (None, None, "ND", "DESCONHECIDO"),
+        None: (None, None, "ND", "DESCONHECIDO"),
+    }
 
 
 def test_validation_reasons(spark):
-    rows = [
-        ("06.990.590/0001-23", "Valid Corp", "100.00"),
-        ("00.000.000/0000-00", "Invalid CNPJ Corp", "100.00"),
-        ("06.990.590/0001-23", "", "100.00"),
-        ("06.990.590/0001-23", "Zero Value Corp", "0.00"),
-        ("06.990.590/0001-23", "Ok Ltd", "50.00"),
-        ("000", "Ok Ltd", "50.00"),
-        ("06.990.590/0001-23", "   ", None),
+    tax_id, name, value = "Invalid CNPJ; ", "Missing Razao Social; ", "Non-Positive Value; "
+    cases = [
+        ("53281640000345", "Serra Azul", "0.01", ""),
+        ("53281640000346", "Serra Azul", "12.00", tax_id),
+        ("77777777777777", None, "-1.00", tax_id + name + value),
+        ("471935000237", " ", "3.00", ""),
+        (None, "", None, tax_id + name + value),
+        ("53281640000345", "Serra Azul", "0.00", value),
     ]
-    df = spark.createDataFrame(
-        [(i, dt.date(2025, 1, 1), "1", "1001", Decimal(a) if a else None, t, n, "SP", "X")
-         for i, (t, n, a) in enumerate(rows)],
-        "i int, period date, carrier_id string, account string, amount decimal(18,2), tax_id string, "
-        "legal_name string, state string, modality string",
-    )
-    got = [r.validation_errors for r in validate_split(df).orderBy("i").collect()]
-    assert got == ["", "Invalid CNPJ; ", "Missing Razao Social; ", "Non-Positive Value; ", "", "Invalid CNPJ; ",
-                   "Non-Positive Value; "]
+    rows = [(i, t, n, Decimal(a) if a else None) for i, (t, n, a, _) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "i int, tax_id string, legal_name string, amount decimal(18,2)")
+    assert [r.validation_errors for r in validate_split(df).orderBy("i").collect()] == [errors for *_, errors in cases]
 
 
 def test_carrier_summary_uses_one_latest_date(spark):
-    clean = spark.createDataFrame(
-        [
-            ("111", "Operator A", "SP", "Médica", dt.date(2025, 1, 15), Decimal("100.0")),
-            ("111", "Operator A", "SP", "Médica", dt.date(2025, 1, 20), Decimal("50.0")),
-            ("111", "Operator A", "SP", "Médica", dt.date(2025, 4, 10), Decimal("150.0")),
-            ("222", "Operator B", "RJ", "Odonto", dt.date(2025, 1, 5), Decimal("500.0")),
-        ],
-        "carrier_id string, legal_name string, state string, modality string, period date, amount decimal(18,2)",
+    q3, q4 = "2024-07-01", "2024-10-01"
+    lines = [(q3, "310042", "20,00"), (q4, "310042", "1,00"), (q4, "310042", "4,00"), (q4, "310042", "-50,00"), (q3, "310777", "900,00"), ("2025-01-01", "310999", "5,00")]
+    ledger = consolidate_ledger(spark.createDataFrame([(d, c, "41", NEEDLE, a) for d, c, a in lines], LINE_SCHEMA))
+    registry = spark.createDataFrame(
+        [("310042", "53281640000345", "Serra Azul", "Cooperativa", "TO", 1), ("310777", "00471935000237", "Vale do Ipê", "Cooperativa", "AC", 2)], REGISTRY_SCHEMA
     )
-    rows = summary.carrier_summary(clean).collect()
-    assert [(r.carrier_id, r.total, r.std_dev, r.active_quarters, r.avg_per_quarter) for r in rows] == [
-        ("111", Decimal("150.00"), 0.0, 2, Decimal("75.00"))
-    ]
+    expected = [("310042", Decimal("5.00"), 2.12, 2, Decimal("2.50"))]
+    clean = summary.clean_ledger(spark.createDataFrame([(d, c, "41", NEEDLE, a) for d, c, a in lines], LINE_SCHEMA), registry)
+    for result in (summary.summarise_ledger(ledger, registry), summary.carrier_summary(clean)):
+        assert [(r.carrier_id, r.total, round(r.std_dev, 2), r.active_quarters, r.avg_per_quarter) for r in result.collect()] == expected
 
 
 def _small_warehouse(spark):
@@ -192,3 +177,38 @@ def test_lookup_prefers_smallest_carrier_id(spark):
     ids = lookups.tax_id_frame(spark, ["11222333000181", "00000000000000"])
     rows = lookups.lookup_carrier(dim, ids).collect()
     assert [(r.tax_id, r.reg_ans) for r in rows] == [("11222333000181", "000001")]
+
+
+def test_restatements_compare_first_and_latest_filing(spark):
+    may, july = dt.datetime(2025, 5, 2), dt.datetime(2025, 7, 9)
+    rows = [
+        ("1T2025.zip", 4, may, "2025-01-01", "310042", "41", NEEDLE, "100,00"),
+        ("1T2025.zip", 5, may, "2025-01-01", "310042", "41", f"{NEEDLE} x", "7,00"),
+        ("2T2025.zip", 1, july, "01/01/2025", " 310042", "41", f" {NEEDLE.upper()}", "130,50"),
+        ("2T2025.zip", 1, july, "01/01/2025", " 310042", "41", f" {NEEDLE.upper()}", "130,50"),
+        ("2T2025.zip", 2, july, "2025-01-01", "310042", "41", f"{NEEDLE} x", "N/D"),
+        ("2T2025.zip", 3, july, "2025-04-01", "310042", "41", NEEDLE, "1,00"),
+    ]
+    lines = spark.createDataFrame(rows, "source_file string, row_in_file bigint, landed_at timestamp, " + LINE_SCHEMA)
+    assert [tuple(r) for r in ledger_restatements(lines).collect()] == [
+        ("310042", dt.date(2025, 1, 1), "41", 1, Decimal("100.00"), Decimal("130.50"), Decimal("30.50"), july)
+    ]
+
+
+def test_registry_changes_against_the_first_line(spark):
+    schema = "registro_operadora string, razao_social string, uf string, modalidade string, file_row bigint"
+    first = spark.createDataFrame([("310042", "Serra Azul", "", "Cooperativa", 1), (" 310042", "SERRA AZUL", None, "Cooperativa", 2)], schema)
+    later = spark.createDataFrame([("310042", "Serra Azul", "TO", None, 5), ("310777", "New", "AC", "X", 6)], schema)
+    got = sorted(tuple(r) for r in registry_changes({"carrier_registry": first, "registry_relistings": later}).collect())
+    assert got == [
+        ("310042", "carrier_registry", 2, "razao_social", "Serra Azul", "SERRA AZUL"),
+        ("310042", "registry_relistings", 5, "modalidade", "Cooperativa", None),
+        ("310042", "registry_relistings", 5, "uf", None, "TO"),
+    ]
+
+
+def test_single_quarters_by_state(spark):
+    facts, dim = _small_warehouse(spark)
+    got = {(r.uf, r.data_trimestre.month): (r.quarter_expense, r.carriers, r.carriers_unknown) for r in analytics.carrier_quarter_expense_by_state(facts, dim).collect()}
+    assert got["SP", 4] == (Decimal("450.00"), 2, 0) and got["SP", 7] == (Decimal("350.00"), 2, 0)
+    assert got["RJ", 7] == (None, 0, 1)
