@@ -15,11 +15,16 @@ from balancete.functions.dates import parse_period, period_label
 from balancete.functions.quarters import detect_quarter, first_year, quarter_start
 from balancete.functions.text import strip_ws
 from balancete.operators.common import TOTAL
+from balancete.sinks.files import write_zipped_csv
 from balancete.sources.tables import Tables
+from balancete.workspace import materialize, new_folder
 
 # Description of the claims-expense accounts ("expenses with claims / events").
 CLAIMS_NEEDLE = "Despesas com Eventos / Sinistros"
 
+# Name of the ledger inside its ZIP archives, as its readers expect it.
+CONSOLIDATED_MEMBER = "consolidado_despesas.csv"
+
 # Columns that identify one filed line for de-duplication.
 DEDUP_KEYS = ["carrier_id", "period", "account", "amount", "description"]
 
@@ -226,7 +231,10 @@ def run_parse_filing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_consolidate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return consolidate_ledger(_lines(spark, tables_dir))
+    """Stores the consolidated ledger, also as zipped CSV, and returns it."""
+    ledger = materialize(consolidate_ledger(Tables(spark, tables_dir).filing_lines()), "consolidated-ledger")
+    write_zipped_csv(ledger, new_folder(spark, "consolidated-file"), CONSOLIDATED_MEMBER)
+    return ledger
 
 
 def run_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from balancete.functions.tax_ids import is_valid_tax_id
 from balancete.operators.ledger import CLAIMS_NEEDLE, consolidate_ledger, filter_description
 from balancete.operators.registry import dedupe_registry, enrich_with_registry
 from balancete.functions.amounts import parse_locale_amount
+from balancete.sinks.files import write_csv
 from balancete.sources.tables import Tables
+from balancete.workspace import materialize, new_folder
 
 # Reason texts, appended in this order when a rule fails.
 INVALID_TAX_ID = "Invalid CNPJ; "
@@ -101,7 +103,11 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_validate_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _validated(spark, tables_dir)
+    """Stores every validated line, writes clean and quarantined ones as CSV, and returns all."""
+    validated = materialize(_validated(spark, tables_dir), "validated-ledger")
+    write_csv(clean_rows(validated), new_folder(spark, "clean-file"))
+    write_csv(quarantine_rows(validated), new_folder(spark, "quarantine-file"))
+    return validated
 
 
 def run_quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,15 @@ from balancete.functions.tax_ids import is_valid_tax_id, repair_tax_id
 from balancete.functions.text import blank_to_null, strip_ws
 from balancete.operators.common import TOTAL
 from balancete.operators.ledger import consolidate_ledger
+from balancete.sinks.files import write_zipped_csv
 from balancete.sources.tables import Tables
+from balancete.workspace import materialize, new_folder
 
 # Fill values for carriers the registry does not describe.
 UNKNOWN_MODALITY = "DESCONHECIDO"
 UNKNOWN_STATE = "ND"
 
+ENRICHED_MEMBER = "enriched_data.csv"  # the enriched ledger inside its ZIP archives
 ENRICHED_COLUMNS = ["period", "carrier_id", "account", "amount", "tax_id", "legal_name", "state", "modality"]
 
 
@@ -121,7 +124,10 @@ def run_dedupe_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_enrich_with_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich_with_registry(*_inputs(spark, tables_dir))
+    """Stores the enriched ledger, also as zipped CSV, and returns it."""
+    enriched = materialize(enrich_with_registry(*_inputs(spark, tables_dir)), "enriched-ledger")
+    write_zipped_csv(enriched, new_folder(spark, "enriched-file"), ENRICHED_MEMBER)
+    return enriched
 
 
 def run_validate_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

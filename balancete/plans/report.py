@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from balancete.functions.dates import parse_period
 from balancete.functions.text import strip_ws
-from balancete.operators.ledger import consolidate_matched
+from balancete.operators.ledger import CONSOLIDATED_MEMBER, consolidate_matched
 from balancete.operators.quality import clean_rows, quarantine_rows, validate_split
-from balancete.operators.registry import dedupe_registry, enrich_with_registry
+from balancete.operators.registry import ENRICHED_MEMBER, dedupe_registry, enrich_with_registry
 from balancete.operators.summary import carrier_summary, ranked_summary, write_summary
 from balancete.sinks.files import write_csv, write_zipped_csv
 from balancete.functions.quarters import detect_quarter, file_name, folder_year
@@ -26,10 +26,6 @@ from balancete.sources.manifest import BASE_URL, filing_manifest, latest_filings
 from balancete.sources.tables import Tables
 from balancete.workspace import materialize, new_folder
 
-# Output names of the report, as the downstream consumers expect them.
-CONSOLIDATED_MEMBER = "consolidado_despesas.csv"
-ENRICHED_MEMBER = "enriched_data.csv"
-
 
 def archives_to_fetch(archives: DataFrame, pages: DataFrame, n: int = 3, base_url: str = BASE_URL) -> DataFrame:
     """Landed archives of the quarters of the ``n`` newest files the download site lists.
