@@ -6,7 +6,7 @@ import zipfile
 from decimal import Decimal
 
 from balancete.sinks.files import read_zipped_csv_text, write_zipped_csv
-from balancete.sources.archives import archive_members, ingest_archives
+from balancete.sources.archives import archive_members, archive_outcomes, ingest_archives
 from balancete.sources.html import extract_links
 from balancete.sources.manifest import filing_manifest, latest_filings
 
@@ -115,3 +115,39 @@ def test_zipped_csv_round_trip(spark, tmp_path):
         "000001;;  spaced  ",
         '000515;1234.50;"a;b ""q"""',
     ]
+
+
+def _patched(data, old, new):
+    """The archive with one header value changed in both of its places."""
+    return data.replace(b"PK\x03\x04" + old, b"PK\x03\x04" + new).replace(b"PK\x01\x02\x14\x03" + old, b"PK\x01\x02\x14\x03" + new)
+
+
+def test_failing_archives_never_stop_the_others(spark):
+    # Deliberately corrupted archives, made for this test.
+    line = f"2025-01-01;310042;41;{NEEDLE};1,00;2,00\n"
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("a.csv", HEADER + line * 3000)
+    damaged = bytearray(packed.getvalue())
+    damaged[120:140] = bytes(20)
+    plain = _zip([("a.csv", HEADER + line)])
+    rows = [
+        ("x/good.zip", _zip([("a.csv", HEADER + line + "\n\n" + line)])),
+        ("x/quote.zip", _zip([("a.csv", HEADER + line + '2025-01-01;310042;41;"' + "never closed; " * 20_000)])),
+        ("x/damaged.zip", bytes(damaged)),
+        ("x/encrypted.zip", _patched(plain, b"\x14\x00\x00\x00", b"\x14\x00\x01\x00")),
+        ("x/method.zip", _patched(plain, b"\x14\x00\x00\x00\x00\x00", b"\x14\x00\x00\x00\x63\x00")),
+        ("x/null.zip", None),
+    ]
+    archives = spark.createDataFrame(rows, "path string, content binary")
+    lines, status = ingest_archives(archives)
+    unreadable = "member cannot be unpacked"
+    assert {r.source_file: r.status for r in status.collect()} == {
+        "good.zip": "ok", "quote.zip": "ok", "damaged.zip": unreadable, "encrypted.zip": unreadable, "method.zip": unreadable, "null.zip": "not a readable ZIP",
+    }
+    assert sorted((r.source_file, r.line_no) for r in lines.collect()) == [("good.zip", 1), ("good.zip", 2), ("quote.zip", 1)]
+    outcomes = archive_outcomes(archives.selectExpr("'x' AS listing", "*")).collect()
+    assert {r.path[2:]: (r.member, r.outcome, r.data_lines, r.kept_lines) for r in outcomes} == {
+        "good.zip": ("a.csv", "ok", 2, 2), "quote.zip": ("a.csv", "ok", 2, 1), "null.zip": (None, "not_zip", 0, 0),
+        **{name: ("a.csv", "unreadable", 0, 0) for name in ("damaged.zip", "encrypted.zip", "method.zip")},
+    }

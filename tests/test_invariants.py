@@ -89,3 +89,11 @@ def test_approximate_answers_within_their_bounds(tables):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 1), (p, got)
+
+
+def test_ids_do_not_depend_on_partitions(spark):
+    from balancete.operators.warehouse import assign_ids
+
+    rows = spark.range(5000).selectExpr("id % 700 AS a", "id % 11 AS b")
+    one, other = ({(r.id, r.a, r.b) for r in assign_ids(rows.repartition(n), ["a", "b"], 7).collect()} for n in (1, 9))
+    assert one == other and {i for i, *_ in one} == set(range(7, 5007))
