@@ -8,7 +8,7 @@ partition. Sums of ``decimal(18,2)`` widen to ``decimal(28,2)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.money import format_brl, in_billions
@@ -22,6 +22,7 @@ from balancete.operators.common import (
     rows_at_latest,
 )
 from balancete.sources.tables import Tables
+from balancete.workspace import materialize
 
 KEY = "reg_ans"
 PERIOD = "data_trimestre"
@@ -147,6 +148,35 @@ def carrier_quarter_expense_by_state(facts: DataFrame, dim: DataFrame) -> DataFr
     )
 
 
+def forecast_quarter_expense(facts: DataFrame) -> DataFrame:
+    """Forecasts of each carrier's expense for the coming quarter and, as a test, for the latest one.
+
+    The candidates are the last known quarter, the mean of the last four quarters' values, the middle between both,
+    and the same quarter a year before. All carriers use the one that erred least over the quarters before the
+    forecast's own, so that no forecast knows a value of its quarter or of a later one.
+    """
+    known = materialize(quarterly_expense_series(facts).where("quarter_value IS NOT NULL"), "quarter-values")
+    latest = known.select(F.max(PERIOD)).scalar()
+    coming = known.groupBy(KEY).agg(F.lit(None).cast(TOTAL).alias("actual")).withColumn(PERIOD, F.add_months(latest, 3))
+    rows = known.select(KEY, PERIOD, F.col("quarter_value").alias("actual")).unionByName(coming)
+    value = F.col("actual").cast("double")
+    by_quarter = Window.partitionBy(KEY).orderBy(F.year(PERIOD) * 4 + F.quarter(PERIOD))
+    last = F.last(value).over(by_quarter.rangeBetween(Window.unboundedPreceding, -1))
+    mean = F.coalesce(F.avg(value).over(by_quarter.rangeBetween(-4, -1)), last)
+    year_before = F.coalesce(F.first(value).over(by_quarter.rangeBetween(-4, -4)), last)
+    guesses = F.array(last, mean, (last + mean) / 2, year_before)
+    guessed = materialize(rows.select(KEY, PERIOD, "actual", guesses.alias("guesses")).where(F.col("guesses")[0].isNotNull()), "guesses")
+
+    def least_wrong(tested: Column) -> Column:
+        wrong = [F.sum(F.when(tested, F.abs(F.col("guesses")[k] - value))) for k in range(4)]
+        return F.array_min(F.array(*(F.struct(F.coalesce(error, F.lit(0.0)).alias("error"), F.lit(k).alias("guess")) for k, error in enumerate(wrong))))["guess"]
+
+    chosen = guessed.agg(least_wrong(F.col(PERIOD) < latest).alias("for_latest"), least_wrong(F.col(PERIOD) <= latest).alias("for_coming"))
+    wanted = guessed.where(F.col(PERIOD) >= latest).crossJoin(F.broadcast(chosen))
+    guess = F.when(F.col("actual").isNull(), F.col("for_coming")).otherwise(F.col("for_latest"))
+    return wanted.select(KEY, PERIOD, "actual", F.get("guesses", guess).alias("forecast"))
+
+
 def ytd_decreases(facts: DataFrame) -> DataFrame:
     """Leaf accounts whose YTD falls from one quarter to the next within a year."""
     per_account = (
@@ -484,6 +514,10 @@ def run_hierarchy_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return hierarchy_reconciliation(Tables(spark, tables_dir).expense_facts())
 
 
+def run_forecast_quarter_expense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_quarter_expense(Tables(spark, tables_dir).expense_facts())
+
+
 def run_ytd_decreases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ytd_decreases(Tables(spark, tables_dir).expense_facts())
 

@@ -140,24 +140,31 @@ def late_filing_rows(lines: DataFrame) -> DataFrame:
     return with_periods.filter(F.col("period") < F.col("file_period"))
 
 
-def ledger_restatements(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
-    """How far later filings moved each year-to-date balance from what was first filed.
+def _filed_items(lines: DataFrame, needle: str) -> DataFrame:
+    """Readable claims-expense lines with the item they state and the order of their arrival.
 
-    An item is one description of a carrier, period and account, in any case. It is restated if it
-    arrived at two or more times. Zero balances count; lines with an unreadable balance don't.
+    An item is one description of a carrier, period and account, in any case.
     """
-    readable = parse_locale_amount("vl_saldo_final", junk=None)
-    arrival = F.struct("landed_at", "source_file", "row_in_file")
     filed = filter_description(lines, needle).select(
         strip_ws("reg_ans").alias("carrier_id"),
         parse_period("data").alias("period"),
         F.col("cd_conta_contabil").alias("account"),
-        readable.alias("amount"),
+        parse_locale_amount("vl_saldo_final", junk=None).alias("amount"),
+        F.col("descricao").alias("description"),
         F.sha2(F.lower("descricao"), 256).alias("item"),
-        arrival.alias("arrival"),
+        F.struct("landed_at", "source_file", "row_in_file").alias("arrival"),
     )
+    return filed.dropna(subset=["carrier_id", "period", "account", "amount"])
+
+
+def ledger_restatements(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
+    """How far later filings moved each year-to-date balance from what was first filed.
+
+    An item is restated if it arrived at two or more times. Zero balances count; lines with an
+    unreadable balance don't.
+    """
     items = (
-        filed.dropna(subset=["carrier_id", "period", "account", "amount"])
+        _filed_items(lines, needle)
         .groupBy("carrier_id", "period", "account", "item")
         .agg(
             F.min_by("amount", "arrival").alias("first"),
@@ -179,6 +186,41 @@ def ledger_restatements(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFr
     )
 
 
+def current_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
+    """The newest version of every claims-expense line, without those whose balance became zero.
+
+    ``versions`` is how often the line arrived at different times. Which version is the newest
+    depends on its arrival only, never on the order of the input or on copies in it.
+    """
+    newest = F.max(F.struct("arrival", "amount", "description")).alias("last")
+    items = _filed_items(lines, needle).groupBy("carrier_id", "period", "account", "item").agg(
+        newest, F.count_distinct("arrival.landed_at").alias("versions")
+    )
+    return items.filter(F.col("last.amount") != 0).select(
+        "carrier_id", "period", "account", "last.description", "last.amount", "last.arrival.landed_at", "last.arrival.source_file", "versions"
+    )
+
+
+def misread_balances(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
+    """Claims-expense lines whose balance text is no number, or has a decimal point where a comma belongs.
+
+    The first count as zero, the second as a hundred times what they say (``plain_amount``).
+    """
+    text = F.col("vl_saldo_final")
+    readable = parse_locale_amount(text, junk=None)
+    dotted = text.rlike(r"\A-?[0-9]+\.[0-9]{2}\z") & (readable != 0)
+    issue = F.when(text.isNotNull() & readable.isNull(), F.lit("not_a_number")).when(dotted, F.lit("dot_decimal"))
+    return filter_description(lines, needle).withColumn("issue", issue).filter(F.col("issue").isNotNull()).select(
+        "source_file",
+        "row_in_file",
+        strip_ws("reg_ans").alias("carrier_id"),
+        "vl_saldo_final",
+        "issue",
+        parse_locale_amount(text).alias("amount"),
+        F.when(F.col("issue") == "dot_decimal", text.try_cast(MONEY)).alias("plain_amount"),
+    )
+
+
 def account_catalog(lines: DataFrame) -> DataFrame:
     """Account codes seen in the filings with level, usage and their descriptions.
 
@@ -245,6 +287,18 @@ def run_late_filing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_filing_rows(_lines(spark, tables_dir))
 
 
+def run_current_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the current lines partitioned by period, in place of any earlier version, and returns them."""
+    current = current_ledger(_lines(spark, tables_dir))
+    table = new_folder(spark, "current-ledger")
+    current.write.mode("overwrite").partitionBy("period").parquet(table)
+    return spark.read.schema(current.schema).parquet(table).select(*current.columns)
+
+
+def run_misread_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return misread_balances(_lines(spark, tables_dir))
+
+
 def run_account_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_catalog(_lines(spark, tables_dir))
 

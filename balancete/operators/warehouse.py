@@ -24,17 +24,20 @@ FACT_COLUMNS = ["id", "data_trimestre", "reg_ans", "conta_contabil", "vl_saldo_f
 ID_GROUPS = 16_384
 
 
-def new_carriers(dim: DataFrame, registry: DataFrame) -> DataFrame:
-    """Registry carriers (first line per stripped id) that the dimension does not hold yet."""
-    first = dedupe_registry(registry)
-    rows = first.select(
+def registry_carriers(registry: DataFrame) -> DataFrame:
+    """The registry's carriers (first line per stripped id) as dimension rows."""
+    return dedupe_registry(registry).select(
         F.col("carrier_id").alias("reg_ans"),
         blank_to_null(repair_tax_id("tax_id")).alias("cnpj"),
         blank_to_null("legal_name").alias("razao_social"),
         blank_to_null("state").alias("uf"),
         blank_to_null("modality").alias("modalidade"),
     )
-    return rows.join(dim.select("reg_ans"), "reg_ans", "left_anti")
+
+
+def new_carriers(dim: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registry carriers that the dimension does not hold yet."""
+    return registry_carriers(registry).join(dim.select("reg_ans"), "reg_ans", "left_anti")
 
 
 def load_dimension(dim: DataFrame, registry: DataFrame) -> DataFrame:
@@ -45,6 +48,32 @@ def load_dimension(dim: DataFrame, registry: DataFrame) -> DataFrame:
     return dim.select(*DIM_COLUMNS).unionByName(new_carriers(dim, registry))
 
 
+def dimension_changes(dim: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every carrier of the dimension or the registry: its row there (``old``), its row now, and the ``change``.
+
+    The registry's values replace the dimension's, except missing ones. ``change`` is new, left (no longer
+    in the registry, but kept), updated or same. Syncing the result again changes nothing.
+    """
+    old = dim.select(F.struct(*DIM_COLUMNS).alias("old"))
+    listed = registry_carriers(registry).select(F.struct(*DIM_COLUMNS).alias("listed"))
+    both = old.join(listed, F.col("old.reg_ans").eqNullSafe(F.col("listed.reg_ans")), "full_outer")
+    now = F.struct(*(F.coalesce(f"listed.{c}", f"old.{c}").alias(c) for c in DIM_COLUMNS))
+    change = (
+        F.when(F.col("old").isNull(), F.lit("new"))
+        .when(F.col("listed").isNull(), F.lit("left"))
+        .when(F.col("old").eqNullSafe(F.col("now")), F.lit("same"))
+        .otherwise(F.lit("updated"))
+    )
+    return both.withColumn("now", now).select("old", "now", change.alias("change"))
+
+
+def replaced_values(changes: DataFrame) -> DataFrame:
+    """Each value that a sync replaced: carrier, field, old and new value."""
+    fields = F.array(*(F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"), F.col(f"now.{c}").alias("new_value")) for c in DIM_COLUMNS[1:]))
+    values = changes.filter("change = 'updated'").select("now.reg_ans", F.inline(fields))
+    return values.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def assign_ids(rows: DataFrame, order: list[str], start: int = 0) -> DataFrame:
     """Adds a bigint ``id``, unique within ``rows`` and the same on every rerun.
 
@@ -203,6 +232,14 @@ def run_load_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(load_dimension(t.carrier_dim(), t.carrier_registry()), "carrier-dimension")
 
 
+def run_sync_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the updated dimension and a log of replaced values; returns the dimension with each row's change."""
+    t = Tables(spark, tables_dir)
+    changes = materialize(dimension_changes(t.carrier_dim(), t.carrier_registry()), "dimension-changes")
+    materialize(replaced_values(changes), "replaced-values")
+    return materialize(changes.select("now.*", "change"), "carrier-dimension")
+
+
 def run_load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     dim = load_dimension(t.carrier_dim(), t.carrier_registry())

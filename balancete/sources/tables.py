@@ -16,6 +16,8 @@ CARRIER_REGISTRY = "carrier_registry"
 CARRIER_DIM = "carrier_dim"
 EXPENSE_FACTS = "expense_facts"
 INDEX_PAGES = "index_pages"
+REGISTRY_FILES = "registry_files"
+ANNUAL_ARCHIVES = "annual_archives"
 
 
 def table_path(tables_dir: str, name: str) -> str:
