@@ -7,6 +7,8 @@ Python's ``str.isspace`` accepts, with one JVM regex, so it stays in codegen.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +17,9 @@ from pyspark.sql import functions as F
 _WS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
 _STRIP = rf"^{_WS}+|{_WS}+$"
 
-# Accented Latin letters and the base letters they fold to, position by position.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÈÉÊËèéêëÌÍÎÏìíîïÒÓÔÕÖòóôõöÙÚÛÜùúûüÇçÑñÝýÿ"
-UNACCENTED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
-
-_PY_FOLD = str.maketrans(ACCENTED, UNACCENTED)
+# Every Latin letter that Unicode composes of a base letter and marks, with its base letter.
+_LATIN = [chr(c) for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))]
+_BASE = {c: base for c in _LATIN if (base := unicodedata.normalize("NFD", c)[0]) != c and base.isascii()}
 
 
 def _col(c: Column | str) -> Column:
@@ -39,12 +39,14 @@ def blank_to_null(c: Column | str) -> Column:
 
 def fold_accents(c: Column | str) -> Column:
     """Lower-case and drop diacritics from Latin letters, so 'SAÚDE' equals 'saude'."""
-    return F.lower(F.translate(_col(c), ACCENTED, UNACCENTED))
+    unmarked = F.regexp_replace(_col(c), r"\p{M}+", "")
+    return F.lower(F.translate(unmarked, "".join(_BASE), "".join(_BASE.values())))
 
 
 def fold_accents_py(text: str) -> str:
     """The same folding for a literal supplied by the caller."""
-    return text.translate(_PY_FOLD).lower()
+    unmarked = "".join(c for c in text if not unicodedata.category(c).startswith("M"))
+    return unmarked.translate(str.maketrans(_BASE)).lower()
 
 
 def like_to_regex(pattern: str) -> str:

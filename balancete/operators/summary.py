@@ -45,6 +45,13 @@ def carrier_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def valid_carriers(carriers: DataFrame, registry: DataFrame) -> DataFrame:
+    """The ``carriers`` (carrier_id) whose positive lines pass validation, with name, state and modality."""
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("account", "tax_id", "legal_name")]
+    lines = carriers.select("carrier_id").distinct().select("carrier_id", F.lit(None).cast("date").alias("period"), F.lit(1).alias("amount"), *nothing)
+    return clean_rows(validate_split(enrich_with_registry(lines, dedupe_registry(registry)))).select(*GROUP_KEYS)
+
+
 def summarise_ledger(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
     """``carrier_summary`` of the clean lines of ``consolidated``, with per-carrier work done once per carrier.
 
@@ -57,9 +64,7 @@ def summarise_ledger(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
         .agg(F.sum("amount").cast(TOTAL).alias("period_total"), F.stddev_samp("amount").alias("deviation"))
     )
     periods = materialize(periods, "carrier-periods")
-    nothing = [F.lit(None).cast("string").alias(c) for c in ("account", "tax_id", "legal_name")]
-    carriers = periods.select("carrier_id").distinct().select("carrier_id", F.lit(None).cast("date").alias("period"), F.lit(1).alias("amount"), *nothing)
-    clean = clean_rows(validate_split(enrich_with_registry(carriers, dedupe_registry(registry)))).select(*GROUP_KEYS)
+    clean = valid_carriers(periods, registry)
     # A carrier without an id is never enriched, so equality on the id loses no clean row.
     rows = materialize(periods.join(clean, "carrier_id"), "clean-carrier-periods")
     at_latest = F.col("period") == rows.select(F.max("period")).scalar()

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import parse_plain_amount
 from balancete.operators import analytics, audits
+from balancete.operators.common import LEAF_LENGTH, TOTAL
 from balancete.operators.ledger import consolidate_ledger
 from balancete.operators.registry import dedupe_registry
-from balancete.operators.summary import carrier_summary, clean_ledger
+from balancete.operators.summary import valid_carriers
 from balancete.operators.warehouse import Warehouse, merge_periods, write_dimension
 from balancete.sinks.files import write_csv
 from balancete.sources.tables import Tables
-from balancete.workspace import new_folder
+from balancete.workspace import materialize, new_folder
 
 # Column names and order of the consolidated staging file.
 STAGING_COLUMNS = ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "CNPJ", "RazaoSocial", "Trimestre", "Ano", "ValorDespesas"]
@@ -108,37 +109,59 @@ def warehouse_audit(facts: DataFrame, dim: DataFrame) -> DataFrame:
     return out
 
 
+# What each difference between the report and the warehouse consists of.
+DIFFERENCE_PARTS = ["parent_accounts", "non_positive_lines", "failed_validation", "missing_dimension", "loaded_otherwise"]
+
+
 def report_warehouse_reconciliation(
     lines: DataFrame, registry: DataFrame, facts: DataFrame, dim: DataFrame
 ) -> DataFrame:
-    """Each carrier's latest total on the report path against the warehouse path.
+    """Each carrier's total on the report path against the warehouse path, at the newest quarter both have.
 
-    The report path sums validated lines at the report's latest period; the
-    warehouse sums leaf facts at the fact's latest period. ``explanation`` names
-    the first reason the two disagree.
+    ``difference`` (report less warehouse) is the sum of its parts: ``parent_accounts``, which only the
+    report counts; ``non_positive_lines`` and ``failed_validation``, leaf balances that the report leaves out;
+    ``missing_dimension``, facts of carriers without a dimension row; and ``loaded_otherwise``, by how much the
+    leaf lines filed differ from the facts loaded.
     """
-    clean = clean_ledger(lines, registry)
-    report_latest = clean.select(F.max("period")).scalar()
-    report = carrier_summary(clean).groupBy("carrier_id").agg(F.sum("total").alias("report_total")).withColumn(
-        "report_period", report_latest
-    )
-    fact_latest = facts.select(F.max("data_trimestre")).scalar()
-    warehouse = analytics.carrier_totals(facts, dim).select(
-        F.col("reg_ans").alias("carrier_id"), F.col("total_expenses").alias("warehouse_total")
-    ).withColumn("warehouse_period", fact_latest)
-    joined = report.join(warehouse, "carrier_id", "full_outer")
-    diff = F.col("report_total") - F.col("warehouse_total")
-    explanation = (
-        F.when(F.col("warehouse_total").isNull(), F.lit("only on the report path"))
-        .when(F.col("report_total").isNull(), F.lit("only in the warehouse"))
-        .when(F.col("report_period") != F.col("warehouse_period"), F.lit("different latest quarters"))
-        .when(diff == 0, F.lit("equal"))
-        .otherwise(F.lit("amounts differ (validation or leaf filter)"))
+    amount = F.col("amount")
+    leaf = F.coalesce(F.length("account") == LEAF_LENGTH, F.lit(False))
+    zero = F.lit(0).cast(TOTAL)
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, amount)).cast(TOTAL), zero)
+
+    filed = consolidate_ledger(lines).groupBy("carrier_id", "period").agg(
+        total(~leaf & (amount > 0)).alias("parents"), total(leaf & (amount > 0)).alias("leaves"), total(leaf & (amount <= 0)).alias("reversals")
     )
-    registered = dedupe_registry(registry).select("carrier_id", "legal_name")
-    return joined.join(registered, "carrier_id", "left").select(
-        "carrier_id", "legal_name", "report_period", "report_total", "warehouse_period", "warehouse_total",
-        diff.alias("difference"), explanation.alias("explanation"),
+    filed = materialize(filed, "filed-totals")
+    loaded = analytics.carrier_period_ytd(facts).select(F.col("reg_ans").alias("carrier_id"), F.col("data_trimestre").alias("period"), F.col("ytd").alias("loaded"))
+    loaded = materialize(loaded, "loaded-totals")
+    newest = filed.join(loaded.select("period").distinct(), "period", "left_semi").select(F.max("period")).scalar()
+    sides = filed.where(F.col("period") == newest).join(loaded.where(F.col("period") == newest), ["carrier_id", "period"], "full_outer")
+    valid = valid_carriers(filed, registry).select("carrier_id", F.lit(True).alias("valid"))
+    known = dim.select(F.col("reg_ans").alias("carrier_id"), F.lit(True).alias("known")).distinct()
+    names = dedupe_registry(registry).select("carrier_id", "legal_name")
+    rows = sides.join(valid, "carrier_id", "left").join(known, "carrier_id", "left").join(names, "carrier_id", "left")
+    rows = rows.fillna(False, ["valid", "known"]).withColumns({c: F.coalesce(c, zero) for c in ("parents", "leaves", "reversals", "loaded")})
+    valid, known = F.col("valid"), F.col("known")
+    parents, leaves, reversals, loaded = (F.col(c) for c in ("parents", "leaves", "reversals", "loaded"))
+    report = F.when(valid, parents + leaves).otherwise(zero)
+    warehouse = F.when(known, loaded).otherwise(zero)
+    parts = [
+        F.when(valid, parents).otherwise(zero),
+        -reversals,
+        F.when(valid, zero).otherwise(-leaves),
+        F.when(known, zero).otherwise(loaded),
+        leaves + reversals - loaded,
+    ]
+    return rows.select(
+        "carrier_id",
+        "legal_name",
+        "period",
+        report.cast(TOTAL).alias("report_total"),
+        warehouse.cast(TOTAL).alias("warehouse_total"),
+        (report - warehouse).cast(TOTAL).alias("difference"),
+        *(part.cast(TOTAL).alias(name) for name, part in zip(DIFFERENCE_PARTS, parts, strict=True)),
     )
 
 

@@ -2,7 +2,7 @@
 
 Sources are folders where submissions arrive as files (Parquet ledger lines, or
 ZIP archives read with the ``binaryFile`` source), processed oldest first with a
-bounded number of files per micro-batch. Every query keeps its progress in a
+bounded number of bytes per micro-batch. Every query keeps its progress in a
 checkpoint folder, so a restart resumes exactly where it stopped:
 
 * de-duplication state lives in Spark's state store (no watermark: a copy is
@@ -25,6 +25,8 @@ from balancete.sources.archives import DECODED_SCHEMA, archive_status, decode_ar
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+# Input of one micro-batch, enough to keep a cluster busy; a larger file comes alone.
+BYTES_PER_BATCH = 64 << 30
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -33,11 +35,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def landed_lines(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
+def landed_lines(spark: SparkSession, source_dir: str, schema, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A stream of ledger lines from Parquet files landing in ``source_dir``, oldest first."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
@@ -45,8 +47,12 @@ def landed_lines(spark: SparkSession, source_dir: str, schema, files_per_batch:
 
 
 def deduplicated_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
-    """Streaming consolidation: a line already seen in any earlier batch adds nothing."""
-    return nonzero_ledger(lines, needle).dropDuplicates(DEDUP_KEYS)
+    """Streaming consolidation: a line already seen in any earlier batch adds nothing.
+
+    State is kept for every line, so descriptions, which may be long, are replaced by their digests first.
+    """
+    digested = nonzero_ledger(lines, needle).withColumn("description", F.sha2("description", 256))
+    return digested.dropDuplicates(DEDUP_KEYS)
 
 
 def _consolidated_columns(df: DataFrame) -> DataFrame:
@@ -63,14 +69,14 @@ def _consolidated_columns(df: DataFrame) -> DataFrame:
 
 
 def stream_dedupe_filings(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, schema, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, schema, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> StreamingQuery:
     """Start the consolidation stream: new distinct lines are appended to ``output_dir``.
 
     The Parquet file sink commits each batch once (its log lives in the output
     folder), so restarts neither lose nor repeat lines.
     """
-    lines = landed_lines(spark, source_dir, schema, files_per_batch)
+    lines = landed_lines(spark, source_dir, schema, bytes_per_batch)
     out = _consolidated_columns(deduplicated_ledger(lines))
     return (
         out.writeStream.format("parquet")
@@ -82,45 +88,36 @@ def stream_dedupe_filings(
     )
 
 
-def _upsert_by_period(output_dir: str):
+def upsert_by_period(output_dir: str, staging_dir: str):
     """foreachBatch writer: replace the changed (carrier_id, period) rows of the output.
 
-    Changed rows carry complete aggregate values, so replaying a batch writes the
-    same values again. Only the periods a batch touches are rewritten (dynamic
-    partition overwrite); the rewritten partitions are staged first because a
-    job cannot overwrite files it is reading.
+    Only the periods a batch touches are rewritten (dynamic partition overwrite). They are staged
+    first, complete with the rows that did not change. A crash may leave a published
+    period missing or half written, so a batch that was staged before is published again as it is
+    and never merged with what the crash left. ``staging_dir`` belongs to one checkpoint.
     """
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed = changed.persist()
-        try:
-            periods = changed.select("period").distinct()
-            staged_path = f"{output_dir}/_staging/batch={batch_id}"
-            table = f"{output_dir}/table"
+        staged, table = f"{staging_dir}/batch={batch_id}", f"{output_dir}/table"
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            changed = changed.persist()
+            merged = changed
             if path_exists(spark, table):
-                kept = spark.read.parquet(table).join(F.broadcast(periods), "period", "left_semi").join(
+                periods = changed.select("period").distinct()
+                kept = spark.read.schema(changed.schema).parquet(table).join(F.broadcast(periods), "period", "left_semi").join(
                     changed.select("carrier_id", "period"), ["carrier_id", "period"], "left_anti"
                 )
                 merged = kept.unionByName(changed)
-            else:
-                merged = changed
-            merged.write.mode("overwrite").parquet(staged_path)
-            previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                (spark.read.parquet(staged_path).write.mode("overwrite")
-                 .partitionBy("period").parquet(f"{output_dir}/table"))
-            finally:
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        finally:
+            merged.write.mode("overwrite").parquet(staged)
             changed.unpersist()
+        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table)
 
     return upsert
 
 
 def stream_carrier_period_ytd(
-    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, schema, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, schema, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> StreamingQuery:
     """Start the YTD stream: per carrier and quarter, leaf expense of distinct lines.
 
@@ -129,7 +126,7 @@ def stream_carrier_period_ytd(
     are upserted into ``output_dir/table``. Late restatements update their
     quarter's row; nothing is dropped for lateness.
     """
-    lines = landed_lines(spark, source_dir, schema, files_per_batch)
+    lines = landed_lines(spark, source_dir, schema, bytes_per_batch)
     leaves = deduplicated_ledger(lines).filter(
         (F.length("account") == 9) & F.col("carrier_id").isNotNull() & F.col("period").isNotNull()
     )
@@ -139,7 +136,7 @@ def stream_carrier_period_ytd(
     return (
         ytd.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert_by_period(output_dir))
+        .foreachBatch(upsert_by_period(output_dir, f"{checkpoint_dir}/staged"))
         .trigger(availableNow=True)
         .start()
     )
@@ -163,7 +160,7 @@ def _write_batch(output_dir: str):
 
 
 def stream_ingest_archives(
-    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, files_per_batch: int = 2
+    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> StreamingQuery:
     """Start archive ingestion: archives are decoded as they land, oldest first.
 
@@ -175,7 +172,7 @@ def stream_ingest_archives(
     archives = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
         .load(landing_dir)
