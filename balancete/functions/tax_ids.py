@@ -1,7 +1,7 @@
 """CNPJ (14-digit company tax id) repair, validation and display.
 
-The last two digits are mod-11 check digits. The whole check is an unrolled
-expression over ``substring``, so it runs vectorised inside whole-stage codegen.
+The last two digits are mod-11 check digits, computed with array functions. They are interpreted,
+so callers check each carrier once and not each of its lines.
 """
 
 from __future__ import annotations
