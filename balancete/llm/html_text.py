@@ -8,6 +8,7 @@ In the second pass each of them takes the label of its nearest decided neighbour
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -166,6 +167,19 @@ def _first_label(block: Block) -> bool | None:
     return None
 
 
+def _label_by_length(found: list[Block], labels: list[bool | None]) -> None:
+    """Takes long open blocks as text, or all of them if only together they are long.
+
+    For pages without a block of known stop words: those in other languages or of short paragraphs.
+    """
+    undecided = [k for k, label in enumerate(labels) if label is None]
+    long = [k for k in undecided if len(found[k].text) >= SHORT_CHARS]
+    if not long and sum(len(found[k].text) for k in undecided) >= SHORT_CHARS:
+        long = undecided
+    for k in long:
+        labels[k] = True
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by an empty line."""
     found = list(blocks(html or ""))
@@ -173,6 +187,15 @@ def main_text(html: str | None) -> str:
         # A page that marks its article has no main text elsewhere.
         found = [block if block.place.content else block._replace(text="") for block in found]
     labels = [_first_label(block) for block in found]
+    if True not in labels:
+        _label_by_length(found, labels)
+    # What stands aside says nothing of a long block near it.
+    spoken = [k for k, label in enumerate(labels) if label is not None and found[k].text]
+    for k, block in enumerate(found):
+        if spoken and labels[k] is None and len(block.text) >= SHORT_CHARS:
+            after = bisect(spoken, k)
+            nearest = min(spoken[max(after - 1, 0) : after + 1], key=lambda other: abs(other - k))
+            labels[k] = block.place.content or labels[nearest]
     decided = [-1, *(k for k, label in enumerate(labels) if label is not None), len(found)]
     for before, after in pairwise(decided):
         left = labels[before] if before >= 0 else None

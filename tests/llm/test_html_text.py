@@ -7,6 +7,8 @@ from balancete.llm.html_text import main_text, run_main_text
 PROSE = "The river was high that year and the people of the town went up to the hills with all they had, for it was not safe to stay."
 MORE = "It was in the spring that they came back, and what they found of their homes was not much more than the walls and a few trees."
 
+RUSSIAN = "Весной люди вернулись в город и нашли на месте своих домов только стены и несколько старых деревьев у реки."
+
 
 @pytest.mark.parametrize(
     "html, expected",
@@ -22,6 +24,9 @@ MORE = "It was in the spring that they came back, and what they found of their h
         (f"<article><p>{PROSE}</p><div class='ad-box'>Buy this now</div><aside>{MORE}</aside><p>{MORE}</p></article>", f"{PROSE}\n\n{MORE}"),
         (f"<article><p title='a > b'>x <b>y</b>z 1 < 2</p></article>", "x yz 1 < 2"),
         (f"<article><header><h1>T</h1></header><table><tr><td>a<td>b<tr><td>c</table></article>", "T\n\na b\n\nc"),
+        (f"<nav>Menu</nav><p>{RUSSIAN}</p><footer>Foot</footer>", RUSSIAN),
+        (f"<p>{PROSE}</p><nav>Menu</nav><p>{RUSSIAN}</p><footer>Foot</footer>", f"{PROSE}\n\n{RUSSIAN}"),
+        ("<nav>Menu</nav>" + "<p>He went home at last.</p>" * 4 + "<footer>Foot</footer>", "\n\n".join(["He went home at last."] * 4)),
         ("<article>" + "<div>" * 5000 + "deep", "deep"),
         (f"<article><p>{'long ' * 50000}</p></article>", ("long " * 50000).strip()),
     ],
