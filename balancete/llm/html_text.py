@@ -64,6 +64,7 @@ class Place(NamedTuple):
     aside: bool = False
     content: bool = False
     link: bool = False
+    named: bool = False  # aside only by a class, id or role
 
 
 class Block(NamedTuple):
@@ -73,23 +74,32 @@ class Block(NamedTuple):
 
 
 def _is_aside(tag: str, attributes: str, around: Place) -> bool:
+    """Whether an element stands aside by its kind or is hidden."""
     if tag in ASIDE:
         return not (tag == "header" and around.content)  # an article's own header holds its title
     for name, *values in NAMED.findall(attributes) if attributes else ():
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
-                return True
-        elif tag not in CONTENT and tag not in ("html", "body"):
-            if not ASIDE_NAMES.isdisjoint(part.lower() for part in NAME_PARTS.findall(value)):
-                return True
+        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
+            return True
     return False
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """The blocks of a page in order; text to be left out for its place comes as an empty block."""
+def _is_named_aside(tag: str, attributes: str, around: Place) -> bool:
+    """Whether an element's class, id or role says that it stands aside."""
+    if not attributes or tag in ASIDE or tag in CONTENT or tag in ("html", "body"):
+        return False
+    values = ("".join(values) for name, *values in NAMED.findall(attributes) if name.lower() in ("class", "id", "role"))
+    parts = {part.lower() for value in values for part in NAME_PARTS.findall(value)}
+    return not ASIDE_NAMES.isdisjoint(parts - {"header"} if around.content else parts)
+
+
+def blocks(html: str, wrapped: bool = False) -> Iterator[Block]:
+    """The blocks of a page in order; text to be left out for its place comes as an empty block.
+
+    If ``wrapped``, names of the elements around the page's first article say nothing.
+    """
     stack, opened = [Place()], Counter()
     pieces: list[str] = []
     linked, start, at = 0, Place(), 0
@@ -147,8 +157,13 @@ def blocks(html: str) -> Iterator[Block]:
                     close(tag)
                 if place.tag not in INLINE:
                     break
+        if wrapped and tag in CONTENT:
+            stack = [place._replace(aside=place.aside and not place.named, named=False) for place in stack]
+            wrapped = False
         around = stack[-1]
-        stack.append(Place(tag, around.aside or _is_aside(tag, attributes, around), around.content or tag in CONTENT, around.link or tag == "a"))
+        aside = around.aside and not around.named or _is_aside(tag, attributes, around)
+        named = not aside and (around.named or _is_named_aside(tag, attributes, around))
+        stack.append(Place(tag, aside or named, around.content or tag in CONTENT, around.link or tag == "a", named))
         opened[tag] += 1
     yield from heard(html[at:])
     yield from ended()
@@ -183,6 +198,8 @@ def _label_by_length(found: list[Block], labels: list[bool | None]) -> None:
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by an empty line."""
     found = list(blocks(html or ""))
+    if any(block.place.content for block in found) and not any(block.place.content and block.text for block in found):
+        found = list(blocks(html, wrapped=True))
     if any(block.place.content and block.text for block in found):
         # A page that marks its article has no main text elsewhere.
         found = [block if block.place.content else block._replace(text="") for block in found]

@@ -27,6 +27,9 @@ RUSSIAN = "Весной люди вернулись в город и нашли
         (f"<nav>Menu</nav><p>{RUSSIAN}</p><footer>Foot</footer>", RUSSIAN),
         (f"<p>{PROSE}</p><nav>Menu</nav><p>{RUSSIAN}</p><footer>Foot</footer>", f"{PROSE}\n\n{RUSSIAN}"),
         ("<nav>Menu</nav>" + "<p>He went home at last.</p>" * 4 + "<footer>Foot</footer>", "\n\n".join(["He went home at last."] * 4)),
+        (f"<div class='layout has-sidebar'><div><article><p>{PROSE}</p></article></div><div class='comments'><article>{MORE}</article></div></div>", PROSE),
+        (f"<article><div class='entry-header'><h1>Title</h1></div><p>{PROSE}</p></article>", f"Title\n\n{PROSE}"),
+        (f"<article><p>{PROSE}</p></article><div class='comments'><article>{MORE}</article></div>", PROSE),
         ("<article>" + "<div>" * 5000 + "deep", "deep"),
         (f"<article><p>{'long ' * 50000}</p></article>", ("long " * 50000).strip()),
     ],
