@@ -65,6 +65,8 @@ def take_in(spark: SparkSession, path: str, schema: StructType, folder: str, dig
     row with the largest id) and ``n``, the number of rows.
     """
     use_rocksdb_state(spark)
+    # Otherwise each of the many small stores reserves megabytes for its logs.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     id_column, text_column = schema.names
     parent, _, name = path.rstrip("/").rpartition("/")
     # As a pattern, the path may be a single file, too.
