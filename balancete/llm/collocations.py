@@ -29,7 +29,7 @@ LONGEST = 4
 #: Bits that tell which phrases may be frequent. More than one frequent phrase in ten bits makes more candidates, never fewer.
 BITS = 1 << 27
 #: Bytes of the phrases in one trie. What does not fit takes a further pass over the texts.
-TRIE_BYTES = 16 << 20
+TRIE_BYTES = 8 << 20
 UNKNOWN = "und"
 
 WORD, BREAK = 1, 2
@@ -155,12 +155,12 @@ class DoubleArray:
         offsets, data = (np.frombuffer(x, t) for x, t in zip(keys.cast(pa.large_binary()).buffers()[1:], (np.int64, np.uint8), strict=True))
         starts, lengths = offsets[: len(keys)], np.diff(offsets[: len(keys) + 1])
         # Nodes by depth; those of one parent follow each other.
-        node, total, parents, labels = np.zeros(len(keys), dtype=np.int64), 1, [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+        node, total, parents, labels = np.zeros(len(keys), dtype=np.int64), 1, [np.zeros(1, np.int32)], [np.zeros(1, np.uint8)]
         depth, going = 0, np.flatnonzero(lengths)
         while len(going):
             edges, own = np.unique(node[going] << 8 | data[starts[going] + depth], return_inverse=True)
-            parents.append(edges >> 8)
-            labels.append(edges & 255)
+            parents.append((edges >> 8).astype(np.int32))
+            labels.append((edges & 255).astype(np.uint8))
             node[going] = total + own
             total, depth = total + len(edges), depth + 1
             going = going[lengths[going] > depth]
@@ -175,10 +175,10 @@ class DoubleArray:
     def _placed(parent: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bases of all nodes and their places, such that no two nodes share one."""
         random, size = np.random.default_rng(0), 2 * len(parent) + 512
-        children = np.bincount(parent[1:], minlength=len(parent))
-        first = np.searchsorted(parent[1:], np.arange(len(parent))) + 1
-        base, slot = np.zeros(len(parent), np.int64), np.zeros(len(parent), np.int64)
-        taken = np.full(size, -1, dtype=np.int64)
+        children = np.bincount(parent[1:], minlength=len(parent)).astype(np.int32)
+        first = np.cumsum(children, dtype=np.int32) - children + 1
+        base, slot = np.zeros(len(parent), np.int32), np.zeros(len(parent), np.int32)
+        taken = np.full(size, -1, dtype=np.int32)
         taken[0] = 0
         # Nodes with many children are placed while there is room for them.
         for count in np.unique(children[children > 0])[::-1].tolist():
@@ -198,7 +198,7 @@ class DoubleArray:
                 base[left[placed]] = tried[placed]
                 slot[kids[placed]] = wanted[placed]
                 if 8 * len(placed) < len(left) or not len(placed):
-                    taken = np.concatenate((taken, np.full(len(taken) // 2, -1)))
+                    taken = np.concatenate((taken, np.full(len(taken) // 2, -1, dtype=np.int32)))
                 left = np.delete(left, placed)
         return base, slot
 
