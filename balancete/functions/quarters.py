@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Quarter markers that may follow the digit: Portuguese words, the ordinal sign and English
-# ordinal endings; a lone "t" counts before a digit or at the end of a word.
-QUARTER_MARKERS = ("trimestre", "trim", "tri", "º", "st", "nd", "rd", "th", r"t(?=[0-9]|\b)")
-QUARTER_PATTERN = rf"(?iu)(?<![0-9])([1-4])[ _-]?(?:{'|'.join(QUARTER_MARKERS)})"
+# A digit and what marks it as a quarter: "tri" begins the Portuguese words, and a "t" alone must end its word or stand before a digit.
+QUARTER_PATTERN = r"(?iu)(?<![0-9])([1-4])[ _-]?(?:t(?:ri|(?=[0-9]|\b))|º|st|nd|rd|th)"
 
 
 def _col(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from balancete.functions.text import strip_ws
 from balancete.operators.common import TOTAL
 from balancete.sinks.files import write_zipped_csv
 from balancete.sources.tables import Tables
-from balancete.workspace import materialize, new_folder
+from balancete.workspace import lasting_folder, materialize, new_folder
 
 # Description of the claims-expense accounts ("expenses with claims / events").
 CLAIMS_NEEDLE = "Despesas com Eventos / Sinistros"
@@ -290,7 +290,7 @@ def run_late_filing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_current_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the current lines partitioned by period, in place of any earlier version, and returns them."""
     current = current_ledger(_lines(spark, tables_dir))
-    table = new_folder(spark, "current-ledger")
+    table = lasting_folder(spark, "current-ledger", tables_dir)
     current.write.mode("overwrite").partitionBy("period").parquet(table)
     return spark.read.schema(current.schema).parquet(table).select(*current.columns)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.tax_ids import repair_tax_id
@@ -98,6 +98,11 @@ class FactLoad:
     rejects: DataFrame
 
 
+def missing_values() -> Column:
+    """Why a consolidated line cannot become a fact row; '' if it can."""
+    return F.concat_ws("; ", *(F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in ("period", "account", "amount")))
+
+
 def load_fact(consolidated: DataFrame, dim: DataFrame, start: int = 0) -> FactLoad:
     """Consolidated lines of known carriers as fact rows with surrogate ids.
 
@@ -105,13 +110,7 @@ def load_fact(consolidated: DataFrame, dim: DataFrame, start: int = 0) -> FactLo
     known lines missing period, account or amount are rejected with a reason.
     """
     known = consolidated.join(dim.select(F.col("reg_ans").alias("carrier_id")), "carrier_id", "left_semi")
-    reason = F.concat_ws(
-        "; ",
-        F.when(F.col("period").isNull(), F.lit("missing period")),
-        F.when(F.col("account").isNull(), F.lit("missing account")),
-        F.when(F.col("amount").isNull(), F.lit("missing amount")),
-    )
-    flagged = materialize(known.withColumn("reject_reason", reason), "flagged-facts")
+    flagged = materialize(known.withColumn("reject_reason", missing_values()), "flagged-facts")
     rejects = flagged.filter(F.col("reject_reason") != "")
     good = flagged.filter(F.col("reject_reason") == "").select(
         F.col("period").alias("data_trimestre"),

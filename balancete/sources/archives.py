@@ -189,10 +189,11 @@ def _archive_outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             lines = kept = 0
             if problem == OK:
                 records = _records(zf, member)
-                place = _field_places(next(records, None)).get("DESCRICAO")
+                header = next(records, None)
+                place = _field_places(header).get("DESCRICAO")
                 for lines, record in enumerate(records, 1):
                     kept += place is not None and place < len(record) and CLAIMS_NEEDLE.lower() in record[place].lower()
-                problem = NO_DESCRIPTION if place is None and lines else OK if lines else NO_DATA_LINES
+                problem = NO_DESCRIPTION if place is None and header is not None else OK if lines else NO_DATA_LINES
                 if place is None:
                     lines = kept = 0
             out.append((listing, path, member, OUTCOMES[problem], lines, kept))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator
 
@@ -28,6 +29,10 @@ OPTIONAL = {"Endereco_eletronico": "contact"}
 COLUMNS = ["path", "record", *REQUIRED.values(), *OPTIONAL.values(), "status"]
 RECORD_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'record' else 'string'}" for c in COLUMNS)
 
+LONE_RETURN = re.compile(r"\r(?!\n)")
+#: Stands for such a return while a line is read; no text may hold this code point.
+RETURN_MARK = "\ufdd0"
+
 PIECE_BYTES = 1 << 20
 CHARACTERS_PER_BATCH = 8_000_000
 
@@ -50,8 +55,10 @@ def _file_records(path: str, content: bytes | None) -> Iterator[list[tuple]]:
         yield [(path, 0, *nothing, "no content")]
         return
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding=_encoding(content), newline="")
-    records = filter(None, csv.reader(text, delimiter=";"))
+    # Only a line feed ends a record, while the reader of CSV would also stop at a carriage return alone.
+    text = io.TextIOWrapper(io.BytesIO(content), encoding=_encoding(content), newline="\n")
+    marked = (LONE_RETURN.sub(RETURN_MARK, line) for line in text)
+    records = ([field.replace(RETURN_MARK, "\r") for field in record] for record in csv.reader(marked, delimiter=";") if record)
     header = next(records, [])
     missing = [name for name in REQUIRED if name not in header]
     if missing:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The path below the checkpoint folder that every run of a job over ``source`` shares."""
+    return f"{checkpoint_root(spark)}/{name}-{zlib.crc32(source.encode()):08x}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return a scan of it.
 

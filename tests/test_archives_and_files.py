@@ -138,16 +138,20 @@ def test_failing_archives_never_stop_the_others(spark):
         ("x/encrypted.zip", _patched(plain, b"\x14\x00\x00\x00", b"\x14\x00\x01\x00")),
         ("x/method.zip", _patched(plain, b"\x14\x00\x00\x00\x00\x00", b"\x14\x00\x00\x00\x63\x00")),
         ("x/null.zip", None),
+        ("x/columns.zip", _zip([("a.csv", "DATA;REG_ANS\n")])),
+        ("x/empty.zip", _zip([("a.csv", "")])),
     ]
     archives = spark.createDataFrame(rows, "path string, content binary")
     lines, status = ingest_archives(archives)
     unreadable = "member cannot be unpacked"
     assert {r.source_file: r.status for r in status.collect()} == {
         "good.zip": "ok", "quote.zip": "ok", "damaged.zip": unreadable, "encrypted.zip": unreadable, "method.zip": unreadable, "null.zip": "not a readable ZIP",
+        "columns.zip": "no DESCRICAO column", "empty.zip": "no data lines",
     }
     assert sorted((r.source_file, r.line_no) for r in lines.collect()) == [("good.zip", 1), ("good.zip", 2), ("quote.zip", 1)]
     outcomes = archive_outcomes(archives.selectExpr("'x' AS listing", "*")).collect()
     assert {r.path[2:]: (r.member, r.outcome, r.data_lines, r.kept_lines) for r in outcomes} == {
         "good.zip": ("a.csv", "ok", 2, 2), "quote.zip": ("a.csv", "ok", 2, 1), "null.zip": (None, "not_zip", 0, 0),
+        "columns.zip": ("a.csv", "no_description", 0, 0), "empty.zip": ("a.csv", "no_lines", 0, 0),
         **{name: ("a.csv", "unreadable", 0, 0) for name in ("damaged.zip", "encrypted.zip", "method.zip")},
     }

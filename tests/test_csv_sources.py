@@ -6,11 +6,11 @@ HEADER = "REGISTRO_OPERADORA;CNPJ;Razao_Social;Nome_Fantasia;Modalidade;UF\n"
 
 
 def test_registry_reads_each_file_in_its_encoding(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes((HEADER + '000001;06990590000123;"SAÚDE; UM";x;Médica;SP\n').encode("utf-8"))
+    (tmp_path / "a.csv").write_bytes((HEADER + '000001;07310042000178;"SAÚDE; UM";x;Médica;SP\n').encode("utf-8"))
     (tmp_path / "b.csv").write_bytes((HEADER + "000002;123;Associação Dois;y;Odontológica;RJ\n").encode("latin-1"))
     rows = sorted(tuple(r) for r in scan_registry(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]).collect())
     assert rows == [
-        ("000001", "06990590000123", "SAÚDE; UM", "Médica", "SP"),
+        ("000001", "07310042000178", "SAÚDE; UM", "Médica", "SP"),
         ("000002", "123", "Associação Dois", "Odontológica", "RJ"),
     ]
 

@@ -24,20 +24,20 @@ def _eval(spark, values, expr, kind="string"):
 
 
 TAX_IDS = [
-    ("06.990.590/0001-23", True),
-    ("06990590000123", True),
-    ("6990590000123", True),
-    ("06.990.590/0001-24", False),
+    ("07.310.042/0001-78", True),
+    ("07310042000178", True),
+    ("7310042000178", True),
+    ("07.310.042/0001-79", False),
     ("123", False),
     ("00000000000000", False),
     ("", False),
     (None, False),
-    ("04439627000102", True),
-    ("11222333000181", True),
+    ("04555123000140", True),
+    ("31313131000152", True),
     ("00000000000191", True),
     ("191", False),
     ("11111111111111", False),
-    ("069905900001230", False),
+    ("073100420001780", False),
 ]
 
 
@@ -47,9 +47,9 @@ def test_tax_id_validation(spark):
 
 
 def test_tax_id_repair(spark):
-    values = ["1685053000156", "1685053000156.0", "123456789012345", None, "", "04.039.627/0001-00"]
+    values = ["2731004200018", "2731004200018.0", "123456789012345", None, "", "04.555.777/0001-00"]
     got = _eval(spark, values, repair_tax_id)
-    assert got == ["01685053000156", "01685053000156", "123456789012345", None, "", "04.039.627/0001-00"]
+    assert got == ["02731004200018", "02731004200018", "123456789012345", None, "", "04.555.777/0001-00"]
 
 
 def test_repaired_short_id_passes_after_padding(spark):
@@ -57,9 +57,9 @@ def test_repaired_short_id_passes_after_padding(spark):
 
 
 def test_tax_id_mask(spark):
-    values = ["06990590000123", "0699059000012399", "123", None, ""]
+    values = ["07310042000178", "0731004200017899", "123", None, ""]
     got = _eval(spark, values, mask_tax_id)
-    assert got == ["06.990.590/0001-23", "06.990.590/0001-2399", "123", "", ""]
+    assert got == ["07.310.042/0001-78", "07.310.042/0001-7899", "123", "", ""]
 
 
 def test_locale_amounts(spark):

@@ -39,6 +39,14 @@ def test_first_record_of_each_carrier(spark):
     assert status["d.csv"] == "no column Razao_Social, Modalidade, UF" and status["e.csv"].startswith("no column") and status["f.csv"] == "no content"
 
 
+def test_only_line_feeds_end_records(spark):
+    content = (HEADER + 'x1;1;one\rname;"a\rb";SP;\r\nx2;2;"both\r\nends";M;RJ;\nx3;3;last;M;AC;').encode()
+    records = read_registry_files(spark.createDataFrame([("a.csv", bytearray(content))], "path string, content binary"))
+    assert sorted(tuple(r)[:5] for r in first_records(records).collect()) == [
+        ("x1", "1", "one\rname", "a\rb", "SP"), ("x2", "2", "both\r\nends", "M", "RJ"), ("x3", "3", "last", "M", "AC")
+    ]
+
+
 def test_groups_reach_over_companies_and_contacts(spark):
     # 001 shares a company with a later record of 003, which shares a contact with 002; 004's tax id is invalid.
     rows = economic_groups(read_registry_files(files(spark))).collect()
