@@ -127,23 +127,37 @@ def _strings(own: Pieces, first: np.ndarray, length: int) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
+class Known:
+    """Hashes seen before, in two sorted arrays, so that adding a few does not sort all of them again."""
+
+    def __init__(self):
+        self.old = self.recent = np.zeros(0, dtype=np.uint64)
+
+    def unseen(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the sorted ``hashes`` are new; they are known from now on."""
+        new = np.ones(len(hashes), dtype=bool)
+        for held in filter(len, (self.old, self.recent)):
+            new &= held[np.minimum(np.searchsorted(held, hashes), len(held) - 1)] != hashes
+        self.recent = np.union1d(self.recent, hashes[new])
+        if 4 * len(self.recent) > len(self.old):
+            self.old, self.recent = np.union1d(self.old, self.recent), np.zeros(0, dtype=np.uint64)
+        return new
+
+
 def _written_out(shared: Broadcast, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The different phrases of a task's texts that may be frequent, and an empty one for each language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, dtype=np.uint64)
+        known = [Known() for _ in range(longest)]
         for own in pieces(batches):
             yield pa.RecordBatch.from_arrays([pa.array(own.langs, pa.string()), pa.array([""] * len(own.langs)), pa.array([0] * len(own.langs), pa.int32())], ["lang", "phrase", "words"])
-            fresh, spaced = [], own.spaced()
+            spaced = own.spaced()
             for length, (at, hashes) in enumerate(phrases(own, shared.value, longest), 1):
-                hashes, places = np.unique(hashes, return_index=True)
-                new = _is_set(shared.value, hashes)
-                new[new] = ~np.isin(hashes[new], known, assume_unique=True)
-                first = at[places[new]]
-                fresh.append(hashes[new])
+                likely = _is_set(shared.value, hashes)
+                hashes, places = np.unique(hashes[likely], return_index=True)
+                first = at[likely][places[known[length - 1].unseen(hashes)]]
                 langs = pa.array(own.langs, pa.string()).take(pa.array(own.lang[first]))
                 yield pa.RecordBatch.from_arrays([langs, _strings(spaced, first, length), pa.array(np.full(len(first), length, np.int32))], ["lang", "phrase", "words"])
-            known = np.union1d(known, np.concatenate(fresh))
 
     return run
 
@@ -254,8 +268,10 @@ def phrase_counts(texts: DataFrame, least: int, longest: int = LONGEST) -> DataF
     Returns ``lang``, ``phrase``, ``words`` (its length) and ``a``; the empty phrase has the number of all words of a language.
     """
     spark = texts.sparkSession
+    # Each task returns every phrase that it meets once, so as many tasks as run at a time return the least.
+    wide = texts.coalesce(spark.sparkContext.defaultParallelism)
     likely = spark.sparkContext.broadcast(_likely(texts, least, longest))
-    candidates = texts.mapInArrow(_written_out(likely, longest), "lang string, phrase string, words int").distinct()
+    candidates = wide.mapInArrow(_written_out(likely, longest), "lang string, phrase string, words int").distinct()
     candidates = materialize(candidates.withColumn("id", F.monotonically_increasing_id()), "phrases")
     size = candidates.agg(F.sum(F.octet_length("phrase") + F.octet_length("lang") + 2)).first()[0] or 0
     tries, found = max(-(-size // TRIE_BYTES), 1), []
@@ -263,7 +279,7 @@ def phrase_counts(texts: DataFrame, least: int, longest: int = LONGEST) -> DataF
         part = candidates.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == number).select("id", "lang", "phrase").toArrow().combine_chunks()
         keys = _key(part.column("lang"), part.column("phrase")).combine_chunks()
         trie = spark.sparkContext.broadcast((DoubleArray(keys), part.column("id").to_numpy()))
-        found.append(materialize(texts.mapInArrow(_counted(trie), "id bigint, a bigint").groupBy("id").agg(F.sum("a").alias("a")), "phrase-counts"))
+        found.append(materialize(wide.mapInArrow(_counted(trie), "id bigint, a bigint").groupBy("id").agg(F.sum("a").alias("a")), "phrase-counts"))
         trie.destroy()
     counts = reduce(DataFrame.unionByName, found)
     return materialize(candidates.join(counts, "id").where((F.col("words") == 0) | (F.col("a") >= least)).drop("id"), "frequent-phrases")
