@@ -36,7 +36,7 @@ STOPWORDS = frozenset(
 #: Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|textarea|title|iframe|svg|math|object|canvas|audio|video|select"
 #: Elements that hold menus, headers, sidebars, forms and the like.
-ASIDE = frozenset("nav header footer aside form menu dialog button fieldset".split())
+ASIDE = frozenset("nav header footer aside menu dialog button fieldset".split())
 #: Words in a class, id or role that say the same.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored banner promo promotion nav navbar navigation menu menubar breadcrumb breadcrumbs "
@@ -50,9 +50,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z) | <({SILENT})\b[^>]*+>.*?(?:</\1\s*+>|\Z) | <(/?)([a-z][^\s/>]*+)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)> | </?[a-z][^>]*+> | <[!?/][^>]*+>""",
+    # A tag ends before the next one begins, so that unclosed ones are not searched to the end of the page.
+    rf"""<!--.*?(?:-->|\Z) | <({SILENT})(?=[\s/>])[^<>]*+>.*?(?:</\1\s*+>|\Z) | <(/?)([a-z][^\s/<>]*+)((?:[^"'<>]++|"[^"]*+"|'[^']*+')*+)> | </?[a-z][^<>]+> | <[!?/][^<>]*+>""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+ARTICLE = re.compile(r"<article(?=[\s>])", re.IGNORECASE)
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -87,7 +89,9 @@ def _is_aside(tag: str, attributes: str, around: Place) -> bool:
 
 
 def _is_named_aside(tag: str, attributes: str, around: Place) -> bool:
-    """Whether an element's class, id or role says that it stands aside."""
+    """Whether an element's class, id or role says that it stands aside, or it is a form: some pages are one from end to end."""
+    if tag == "form":
+        return True
     if not attributes or tag in ASIDE or tag in CONTENT or tag in ("html", "body"):
         return False
     values = ("".join(values) for name, *values in NAMED.findall(attributes) if name.lower() in ("class", "id", "role"))
@@ -95,10 +99,11 @@ def _is_named_aside(tag: str, attributes: str, around: Place) -> bool:
     return not ASIDE_NAMES.isdisjoint(parts - {"header"} if around.content else parts)
 
 
-def blocks(html: str, wrapped: bool = False) -> Iterator[Block]:
+def blocks(html: str, wrapped: bool = False, one_form: bool = False) -> Iterator[Block]:
     """The blocks of a page in order; text to be left out for its place comes as an empty block.
 
-    If ``wrapped``, names of the elements around the page's first article say nothing.
+    If ``wrapped``, forms and names of the elements around the page's first article say nothing; if
+    ``one_form``, no form does.
     """
     stack, opened = [Place()], Counter()
     pieces: list[str] = []
@@ -162,7 +167,7 @@ def blocks(html: str, wrapped: bool = False) -> Iterator[Block]:
             wrapped = False
         around = stack[-1]
         aside = around.aside and not around.named or _is_aside(tag, attributes, around)
-        named = not aside and (around.named or _is_named_aside(tag, attributes, around))
+        named = not aside and (around.named or not (one_form and tag == "form") and _is_named_aside(tag, attributes, around))
         stack.append(Place(tag, aside or named, around.content or tag in CONTENT, around.link or tag == "a", named))
         opened[tag] += 1
     yield from heard(html[at:])
@@ -183,24 +188,33 @@ def _first_label(block: Block) -> bool | None:
 
 
 def _label_by_length(found: list[Block], labels: list[bool | None]) -> None:
-    """Takes long open blocks as text, or all of them if only together they are long.
+    """Takes long open blocks as text, or all of them if none is long.
 
     For pages without a block of known stop words: those in other languages or of short paragraphs.
     """
     undecided = [k for k, label in enumerate(labels) if label is None]
-    long = [k for k in undecided if len(found[k].text) >= SHORT_CHARS]
-    if not long and sum(len(found[k].text) for k in undecided) >= SHORT_CHARS:
-        long = undecided
-    for k in long:
+    for k in [k for k in undecided if len(found[k].text) >= SHORT_CHARS] or undecided:
         labels[k] = True
 
 
+def _are_cards(found: list[Block], articles: int) -> bool:
+    """Whether a page's several articles only point to other pages, and its own text, which is longer, stands beside them."""
+    inside = sum(len(block.text) for block in found if block.place.content)
+    return articles > 1 and inside < sum(len(block.text) for block in found if not block.place.content and _first_label(block))
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by an empty line."""
     found = list(blocks(html or ""))
     if any(block.place.content for block in found) and not any(block.place.content and block.text for block in found):
         found = list(blocks(html, wrapped=True))
-    if any(block.place.content and block.text for block in found):
+    elif not any(block.text for block in found):
+        # A page that is one form has prose in it; mere fields and their labels are no text.
+        formed = list(blocks(html or "", one_form=True))
+        found = formed if any(map(_first_label, formed)) else found
+    if _are_cards(found, len(ARTICLE.findall(html or ""))):
+        found = [block._replace(text="", place=Place()) if block.place.content else block for block in found]
+    elif any(block.place.content and block.text for block in found):
         # A page that marks its article has no main text elsewhere.
         found = [block if block.place.content else block._replace(text="") for block in found]
     labels = [_first_label(block) for block in found]

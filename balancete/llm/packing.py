@@ -26,6 +26,11 @@ def word_pieces(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")), F.lit(0))
 
 
+def token_texts(text: Column) -> Column:
+    """The tokens that :func:`word_pieces` counts, each with the white space after it."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?:[\p{L}\p{N}]+|[^\s\p{L}\p{N}])\s*"), F.lit(0))
+
+
 def bucket_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` buckets that minimise padding.
 
@@ -58,6 +63,7 @@ def pack(
     max_length: int = MAX_LENGTH,
     buckets: int = BUCKETS,
     batch_tokens: int = BATCH_TOKENS,
+    texts: Column | None = None,
 ) -> DataFrame:
     """Every sequence of ``documents`` with its bucket and batch.
 
@@ -65,13 +71,19 @@ def pack(
     ``n_tokens`` (which part of the document the sequence is), ``padded_length`` (its bucket) and
     ``batch``, numbered from 0 in each bucket. A batch holds as many sequences as fit
     ``batch_tokens`` after padding, one at least; only the last of a bucket may hold fewer. A row
-    without tokens has one empty sequence, of bucket and batch null. Repeated rows stay.
+    without tokens has one empty sequence, of bucket and batch null. Repeated rows stay. With ``texts``, the array of
+    a row's tokens, each sequence also has its ``text``.
     """
     lengths = documents.select(F.col(id_column).alias("id"), tokens.cast("bigint").alias("total"))
     starts = F.sequence(F.lit(0).cast("bigint"), F.greatest("total", F.lit(1)) - 1, F.lit(max_length).cast("bigint"))
-    sequences = lengths.select("id", "total", F.explode(starts).alias("first_token")).select(
-        "id", "first_token", F.least(F.col("total") - F.col("first_token"), F.lit(max_length)).alias("n_tokens")
-    )
+    text = []
+    if texts is not None:
+        lengths, text = documents.select(F.col(id_column).alias("id"), tokens.cast("bigint").alias("total"), texts.alias("texts")), ["text"]
+        cut = lambda start: F.struct(start.alias("first_token"), F.array_join(F.slice("texts", start.cast("int") + 1, F.lit(max_length)), "").alias("text"))
+        exploded = lengths.select("id", "total", F.inline(F.transform(starts, cut)))
+    else:
+        exploded = lengths.select("id", "total", F.explode(starts).alias("first_token"))
+    sequences = exploded.select("id", "first_token", F.least(F.col("total") - F.col("first_token"), F.lit(max_length)).alias("n_tokens"), *text)
     sequences = materialize(sequences, "sequences")
     # One row per length, so max_length rows at most.
     histogram = sequences.where("n_tokens > 0").groupBy("n_tokens").count().orderBy("n_tokens").toPandas()
@@ -95,6 +107,7 @@ def pack(
         "n_tokens",
         F.col("bucket").alias("padded_length"),
         F.floor((F.col("offset") + F.col("place") - 1) / in_batch).alias("batch"),
+        *text,
     )
 
 

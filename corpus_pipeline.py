@@ -39,8 +39,8 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' sequences in batches of similar length."""
-    return packing.pack(docs, packing.word_pieces(F.col("text")))
+    """The documents' sequences in batches of similar length, with their masked texts."""
+    return packing.pack(docs, packing.word_pieces(F.col("text")), texts=packing.token_texts(F.col("text")))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

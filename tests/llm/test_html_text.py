@@ -1,5 +1,7 @@
 """Main text of small pages. All pages are made up for this test."""
 
+import time
+
 import pytest
 
 from balancete.llm.html_text import main_text, run_main_text
@@ -15,7 +17,15 @@ RUSSIAN = "Весной люди вернулись в город и нашли
     [
         (None, ""),
         ("", ""),
-        ("no markup", ""),
+        ("no markup", "no markup"),
+        ("<nav>Menu</nav><p>Moved to the hills.</p><footer>Foot</footer>", "Moved to the hills."),
+        (f"<form id='page'><nav>Menu</nav><article><p>{PROSE}</p></article><input></form>", PROSE),
+        (f"<form id='page'><nav>Menu</nav><div><p>{PROSE}</p></div><footer>Foot</footer></form>", PROSE),
+        ("<nav>Menu</nav><form><p>Your name</p><p>Your address</p></form>", ""),
+        (f"<p>{PROSE}</p><form><p>{MORE}</p></form>", PROSE),
+        (f"<svg-icon name='x'></svg-icon><article><video-card></video-card><p>{PROSE}</p></article>", PROSE),
+        (f"<div><p>{PROSE}</p><p>{MORE}</p></div><article><h3>One</h3><p>The next story.</p></article><article><h3>Two</h3><p>And one more.</p></article>", f"{PROSE}\n\n{MORE}"),
+        (f"<article><p>{PROSE}</p></article><article><p>{MORE}</p></article>", f"{PROSE}\n\n{MORE}"),
         (f"<p>{PROSE}", PROSE),
         (f"<nav><ul><li><a href='/a'>Home</a><li>{PROSE}</ul></nav><article><h1>High  water</h1><p>{PROSE}<p>Short.</article><footer>{PROSE}</footer>", f"High water\n\n{PROSE}\n\nShort."),
         (f"<article><p>a &amp; b&nbsp;&#x41;&eacute;<br>c\n\td</p><!-- <p>x</p> --><script>var t='</p><p>';</script></article>", "a & b Aé c d"),
@@ -38,6 +48,13 @@ def test_main_text(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<svg ", "</a ", "<a href='x' ", "<! "])
+def test_unclosed_tags_take_linear_time(piece):
+    start = time.perf_counter()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 10
+
+
 def test_every_page_of_the_table(spark, tmp_path):
     rows = [(1, "u", f"<p>{PROSE}é", "x"), (1, "u", f"<p>{PROSE}é", "x"), (None, None, None, None)]
     spark.createDataFrame(rows, "page_id bigint, url string, html string, text string").write.parquet(f"{tmp_path}/pages.parquet")

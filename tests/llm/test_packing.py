@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from balancete.llm.packing import bucket_boundaries, pack, word_pieces
+from balancete.llm.packing import bucket_boundaries, pack, token_texts, word_pieces
 
 
 def cost(lengths, counts, bounds):
@@ -45,3 +45,12 @@ def test_batches(spark):
         assert [len(batches[bucket, n]) for n in numbers[:-1]] == [full] * (len(numbers) - 1)
         assert 0 < len(batches[bucket, numbers[-1]]) <= full
     assert pack(documents.limit(0), word_pieces(F.col("text"))).count() == 0
+
+
+def test_sequences_have_their_texts(spark):
+    texts = ["one, two  three\nfour five six.", "", None, "é" * 3 + " ¡so! " + "x " * 40]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = pack(table, word_pieces(F.col("text")), max_length=4, texts=token_texts(F.col("text"))).orderBy("doc_id", "first_token").collect()
+    for i, text in enumerate(texts):
+        assert "".join(r.text for r in rows if r.doc_id == i) == (text or "")
+    assert [r.text for r in rows if r.doc_id == 0] == ["one, two  three\n", "four five six."]

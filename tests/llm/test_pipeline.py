@@ -27,8 +27,10 @@ def test_stages(spark, tmp_path):
     assert kept["near_duplicates"] == [*own, 201, 202]
     assert kept["decontamination"] == kept["secrets"] == [*own, 202]
     assert "abcdefghijklmnop1" not in docs.where("doc_id = 202").first().text
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert sorted({r.doc_id for r in packed.collect()}) == [*own, 202]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted({r.doc_id for r in packed}) == [*own, 202]
+    # Nobody has to go back to the documents, and to the secrets in them, for the texts.
+    assert sorted((r.doc_id, r.text) for r in packed) == sorted((r.doc_id, r.text) for r in docs.collect())
 
 
 def test_empty_documents(spark, tmp_path):
