@@ -110,11 +110,13 @@ def _likely(texts: DataFrame, least: int, longest: int) -> np.ndarray:
     """A bit for the hash of every phrase that occurs ``least`` times, and by chance for a few others."""
     bits = np.zeros(BITS >> 6, dtype=np.uint64)
     for length in range(1, longest + 1):
-        counted = texts.mapInArrow(_hashed(texts.sparkSession.sparkContext.broadcast(bits), length), "hash bigint, n bigint")
+        shared = texts.sparkSession.sparkContext.broadcast(bits.copy())
+        counted = texts.mapInArrow(_hashed(shared, length), "hash bigint, n bigint")
         frequent = counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         place = F.col("hash").bitwiseAND(BITS - 1)
         # At most BITS / 64 rows, whatever the texts hold.
         words = frequent.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(hash & 63 AS int)))").alias("bits")).toArrow()
+        shared.destroy()
         bits[words.column("word").to_numpy()] |= words.column("bits").to_numpy().view(np.uint64)
     return bits
 
@@ -273,6 +275,7 @@ def phrase_counts(texts: DataFrame, least: int, longest: int = LONGEST) -> DataF
     likely = spark.sparkContext.broadcast(_likely(texts, least, longest))
     candidates = wide.mapInArrow(_written_out(likely, longest), "lang string, phrase string, words int").distinct()
     candidates = materialize(candidates.withColumn("id", F.monotonically_increasing_id()), "phrases")
+    likely.destroy()
     size = candidates.agg(F.sum(F.octet_length("phrase") + F.octet_length("lang") + 2)).first()[0] or 0
     tries, found = max(-(-size // TRIE_BYTES), 1), []
     for number in range(tries):
