@@ -4,7 +4,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["filing_lines", "filing_archives", "carrier_registry", "carrier_dim", "expense_facts", "index_pages"]
+TABLES = ["filing_lines", "filing_archives", "carrier_registry", "carrier_dim", "expense_facts", "index_pages", "documents"]
 
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
