@@ -156,8 +156,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, count: int = 5) ->
                 scores[own[:, None] == seeds[length][0]] = -np.inf
                 least = np.partition(scores, -count, axis=1)[:, -count]
             queries[length] = Queries(own, matrix, least)
-        search = _searcher(spark.sparkContext.broadcast(queries), count)
-        found.append(rows.select("row", "id", "vector").mapInArrow(search, "query_row bigint, vec_id bigint, score double"))
+        shared = spark.sparkContext.broadcast(queries)
+        near = rows.select("row", "id", "vector").mapInArrow(_searcher(shared, count), "query_row bigint, vec_id bigint, score double")
+        # Stored before the next block begins, so that one block of queries is held at a time.
+        found.append(materialize(near, "near-vectors"))
+        shared.destroy()
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     named = asked.select(F.col("row").alias("query_row"), F.col("id").alias("query_id"))

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.llm.words import LOWER, byte_class, slices, split_words, within
+from balancete.llm.words import byte_class, slices, split_words, within
 from balancete.sources.tables import read_table
 
 SLOT_BITS = 18
@@ -25,12 +26,28 @@ TRAINING_DOCUMENTS = 10_000
 SWITCH_PENALTY = 12.0
 UNDETERMINED = "und"
 LETTERS = byte_class([*range(0x61, 0x7B), *range(0x80, 0x100)])
-
-#: First UTF-8 byte of each script's range: Latin, Greek, Cyrillic, Armenian and Hebrew,
-#: Arabic and its neighbours, Indic and other three-byte scripts, kana and punctuation, Han, Hangul, the rest.
-SCRIPT_STARTS = [0x00, 0xCD, 0xD0, 0xD5, 0xD8, 0xE0, 0xE3, 0xE4, 0xEA, 0xEE]
-SCRIPT = np.searchsorted(SCRIPT_STARTS, np.arange(256), side="right").astype(np.uint8)
-SCRIPT[0x80:0xC0] = 0  # bytes within a letter
+#: Characters beyond ASCII that are no letters: typographic quotes, dashes, digits, symbols.
+NO_LETTER = r"[^\x00-\x7F\p{L}\p{M}]"
+
+#: First code point of each script's blocks. A word is in the last of these scripts that its letters are in.
+SCRIPT_BLOCKS = [
+    (0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"), (0x0600, "Arabic"),
+    (0x0700, "Syriac"), (0x0750, "Arabic"), (0x0780, "Thaana"), (0x07C0, "Nko"), (0x0800, "Samaritan"), (0x0860, "Syriac"), (0x0870, "Arabic"),
+    (0x0900, "Devanagari"), (0x0980, "Bengali"), (0x0A00, "Gurmukhi"), (0x0A80, "Gujarati"), (0x0B00, "Oriya"), (0x0B80, "Tamil"),
+    (0x0C00, "Telugu"), (0x0C80, "Kannada"), (0x0D00, "Malayalam"), (0x0D80, "Sinhala"), (0x0E00, "Thai"), (0x0E80, "Lao"),
+    (0x0F00, "Tibetan"), (0x1000, "Myanmar"), (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x13A0, "Cherokee"),
+    (0x1400, "Canadian syllables"), (0x1680, "other"), (0x1780, "Khmer"), (0x1800, "Mongolian"), (0x18B0, "other"), (0x1C80, "Cyrillic"),
+    (0x1C90, "Georgian"), (0x1CC0, "other"), (0x1D00, "Latin"), (0x1F00, "Greek"), (0x2000, "Latin"), (0x2C00, "other"), (0x2C60, "Latin"),
+    (0x2C80, "other"), (0x2D00, "Georgian"), (0x2D30, "other"), (0x2D80, "Ethiopic"), (0x2DE0, "Cyrillic"), (0x2E00, "Han"), (0x3040, "Kana"),
+    (0x3100, "Han"), (0x3130, "Hangul"), (0x3190, "Han"), (0x31F0, "Kana"), (0x3200, "Han"), (0xA000, "other"), (0xA640, "Cyrillic"),
+    (0xA6A0, "other"), (0xA720, "Latin"), (0xA800, "other"), (0xA8E0, "Devanagari"), (0xA900, "other"), (0xA960, "Hangul"), (0xA980, "other"),
+    (0xAB30, "Latin"), (0xAB70, "Cherokee"), (0xABC0, "other"), (0xAC00, "Hangul"), (0xD800, "other"), (0xF900, "Han"), (0xFB00, "Latin"),
+    (0xFB13, "Armenian"), (0xFB1D, "Hebrew"), (0xFB50, "Arabic"), (0xFE00, "Latin"), (0xFE70, "Arabic"), (0xFF00, "Latin"), (0xFF66, "Kana"),
+    (0xFFA0, "Hangul"), (0x10000, "other"), (0x1B000, "Kana"), (0x1B170, "other"), (0x20000, "Han"),
+]
+SCRIPTS = list(dict.fromkeys(name for _, name in SCRIPT_BLOCKS))
+BLOCK_STARTS = np.array([start for start, _ in SCRIPT_BLOCKS])
+BLOCK_SCRIPTS = np.array([SCRIPTS.index(name) for _, name in SCRIPT_BLOCKS], dtype=np.uint8)
 
 FOUND = "struct<lang: string, score: double, spans: array<struct<lang: string, begin: int, end: int>>>"
 FOUND_ARROW = pa.struct(
@@ -54,8 +71,22 @@ class LetterGroups:
     groups: np.ndarray  # first slot of each word
 
 
+def scripts_of(data: np.ndarray) -> np.ndarray:
+    """Script of the character that begins at each byte of UTF-8 text; Latin, the first, for ASCII and later bytes."""
+    scripts = np.zeros(len(data), dtype=np.uint8)
+    heads = np.flatnonzero(data >= 0xC0)
+    extra = (data[heads] >= 0xE0).astype(np.int64) + (data[heads] >= 0xF0) + 1
+    codes = data[heads].astype(np.int64) & (0x3F >> extra)
+    for step in (1, 2, 3):
+        longer = np.flatnonzero(extra >= step)
+        codes[longer] = codes[longer] << 6 | data[heads[longer] + step] & 0x3F
+    scripts[heads] = BLOCK_SCRIPTS[np.searchsorted(BLOCK_STARTS, codes, side="right") - 1]
+    return scripts
+
+
 def letter_groups(texts: pa.Array) -> LetterGroups:
-    words = split_words(texts, LETTERS)
+    # One blank for each such character, so that places in the text stay.
+    words = split_words(pc.replace_substring_regex(texts, NO_LETTER, " "), LETTERS)
     lengths = words.ends - words.starts
     # Every run of two to four bytes that ends in a word or at its end, the byte before the word counted as blank.
     padded = np.where(LETTERS[words.data], words.data, 0x20).astype(np.uint32)
@@ -66,7 +97,7 @@ def letter_groups(texts: pa.Array) -> LetterGroups:
     four = padded[at - 3] << 24 | three
     multiplier, shift = np.uint32(2654435761), np.uint32(32 - SLOT_BITS)
     slots = np.stack([(x * multiplier ^ np.uint32(order * 0x51ED27)) * multiplier >> shift for order, x in enumerate((two, three, four))], axis=1)
-    scripts = np.maximum.reduceat(SCRIPT[words.data], words.starts) if len(lengths) else np.zeros(0, dtype=np.uint8)
+    scripts = np.maximum.reduceat(scripts_of(words.data), words.starts) if len(lengths) else np.zeros(0, dtype=np.uint8)
     characters = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
     before = np.repeat(characters[words.offsets[:-1]], words.counts)
     begins, ends = characters[words.starts] - before, characters[words.ends] - before
@@ -170,7 +201,7 @@ def train(documents: DataFrame) -> Model:
                 for lang in np.unique(languages[rows]).tolist():
                     words = letter_groups(texts[rows].filter(pa.array(languages[rows] == lang)))
                     totals[lang] = totals.get(lang, 0) + np.bincount(words.slots, minlength=1 << SLOT_BITS)
-                    scripts[lang] = scripts.get(lang, 0) + np.bincount(words.scripts, minlength=len(SCRIPT_STARTS) + 1)
+                    scripts[lang] = scripts.get(lang, 0) + np.bincount(words.scripts, minlength=len(SCRIPTS))
         for lang, total in totals.items():
             # Scripts follow the letter groups, each as a slot of its own.
             both = np.concatenate((total, scripts[lang]))
@@ -180,7 +211,7 @@ def train(documents: DataFrame) -> Model:
     counted = sample.mapInArrow(count, "lang string, slot bigint, count bigint").groupBy("lang", "slot").agg(F.sum("count").alias("count"))
     found = counted.toPandas()
     languages = sorted(found.lang.unique().tolist())
-    counts = np.zeros((len(languages), (1 << SLOT_BITS) + len(SCRIPT_STARTS) + 1))
+    counts = np.zeros((len(languages), (1 << SLOT_BITS) + len(SCRIPTS)))
     counts[np.searchsorted(languages, found.lang.to_numpy(dtype=str)) if languages else [], found.slot.to_numpy(dtype=np.int64)] = found["count"]
     groups, scripts = counts[:, : 1 << SLOT_BITS], counts[:, 1 << SLOT_BITS :]
     smooth = groups + 0.5

@@ -96,11 +96,10 @@ def _linked(spans: DataFrame) -> DataFrame:
 
 
 def _by_text(documents: DataFrame, text: Column, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """Each row's key with the given columns; and the spans of each text that has any, by start and kind."""
+    """Each row's key with the given columns; and the spans of each text."""
     text = F.coalesce(text, F.lit(""))
     texts = materialize(documents.select(*columns, text_key(text).alias("key"), _matches(text).alias("matches")), "secret-matches")
-    spans = _linked(materialize(_spans(texts), "secret-spans"))
-    return texts.drop("matches"), spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "part", "end"))).alias("spans"))
+    return texts.drop("matches"), _linked(materialize(_spans(texts), "secret-spans"))
 
 
 def secret_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -111,6 +110,7 @@ def secret_spans(documents: DataFrame, id_column: str = "doc_id", text_column: s
     null or empty text has none. Every row gives one row, repeated ones included; other columns are not read.
     """
     texts, spans = _by_text(documents, F.col(text_column), id_column)
+    spans = spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "part", "end"))).alias("spans"))
     empty = F.array().cast(spans.schema["spans"].dataType)
     return texts.join(spans, "key", "left").select(id_column, F.coalesce("spans", empty).alias("spans"))
 
@@ -118,19 +118,29 @@ def secret_spans(documents: DataFrame, id_column: str = "doc_id", text_column: s
 def mask_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """``documents`` with every secret span replaced by ``[secret]``; overlapping spans become one."""
     _, spans = _by_text(documents, F.col(text_column))
-    key, found = unused(documents, "key"), unused(documents, "spans")
+    earlier = Window.partitionBy("key").orderBy("start", "part").rowsBetween(Window.unboundedPreceding, -1)
+    reached = spans.withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    gap = F.when(F.col("start") >= F.col("from"), F.struct("from", F.col("start").alias("to")))
+    gaps = reached.groupBy("key").agg(F.array_sort(F.collect_list(gap)).alias("gaps"), F.max("end").alias("rest"))
+    key, found, rest = (unused(documents, name) for name in ("key", "gaps", "rest"))
     text = F.col(text_column)
-    state = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("at"))
 
-    def step(so_far: Column, span: Column) -> Column:
-        kept = F.when(span["start"] >= so_far["at"], F.concat(text.substr(so_far["at"].cast("int") + 1, (span["start"] - so_far["at"]).cast("int")), F.lit(MASK)))
-        return F.struct(F.concat(so_far["done"], F.coalesce(kept, F.lit(""))).alias("done"), F.greatest(so_far["at"], span["end"]).alias("at"))
+    def kept(wide: Column) -> Column:
+        pieces = F.transform(found, lambda x: _piece(wide, x["from"], x["to"]))
+        return F.array_join(F.concat(pieces, F.array(_piece(wide, F.col(rest), F.char_length(text)))), MASK)
 
-    masked = F.aggregate(F.col(found), state, step, lambda x: F.concat(x["done"], text.substr(x["at"].cast("int") + 1, F.char_length(text))))
-    joined = documents.withColumn(key, text_key(text)).join(spans.select(F.col("key").alias(key), F.col("spans").alias(found)), key, "left")
+    # Four bytes a character, so that a piece is found without reading all before it; in an array, to be made once.
+    masked = F.transform(F.array(F.encode(text, "UTF-32")), kept)[0]
+    joined = documents.withColumn(key, text_key(text)).join(gaps.toDF(key, found, rest), key, "left")
     return joined.withColumn(text_column, F.when(F.col(found).isNull(), text).otherwise(masked)).select(*documents.columns)
 
 
+def _piece(wide: Column, start: Column, end: Column) -> Column:
+    """Characters of a text that is encoded in UTF-32. The mark of byte order before them keeps one of their own."""
+    mark = F.lit(bytearray(b"\0\0\xfe\xff"))
+    return F.decode(F.concat(mark, F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))), "UTF-32")
+
+
 def _listed(spans: Column) -> Column:
     kinds = F.array(*(F.lit(part.kind) for part in PARTS))
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.element_at(kinds, x["part"] + 1), x["start"], x["end"])), ",")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from balancete.llm.language_id import SWITCH_PENALTY, _best_path, _paths, languages, run_languages, train
+from balancete.llm.language_id import SCRIPTS, SWITCH_PENALTY, _best_path, _paths, languages, run_languages, scripts_of, train
 
 WORDS = {
     "en": "the house stands near water and they were walking through this old street with their friends every night".split(),
@@ -53,6 +53,25 @@ def test_spans_of_a_mixed_text(spark, documents):
         begin += len(part) + 3
 
 
+def test_typographic_marks_are_no_letters(spark):
+    rng = random.Random(3)
+    # Only the Spanish texts of the training have typographic marks.
+    rows = [(i, sentence(rng, lang).replace(" ", " — “" if lang == "es" else " ", 3).replace(" ", "’ ", 9 * (lang == "es")), lang) for i, lang in enumerate(["en", "es", "ru"] * 40)]
+    model = train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    plain = "it isn't far - they said \"the house\" stands near water"
+    marked = plain.replace("'", "’").replace("-", "—").replace(' "', " “").replace('"', "”")
+    texts = spark.createDataFrame([(plain,), (marked,), ("— ’ “”",)], "text string")
+    one, other, none = (r.found for r in texts.select(languages(spark, model, F.col("text")).alias("found")).collect())
+    assert one == other and one.lang == "en" and len(one.spans) == 1 and none.lang == "und"
+
+
+def test_scripts():
+    letters = "aéЖअกあ漢한αב𠀀"
+    data = np.frombuffer(letters.encode(), dtype=np.uint8)
+    found = [SCRIPTS[k] for k in scripts_of(data)[(data & 0xC0) != 0x80]]
+    assert found == ["Latin", "Latin", "Cyrillic", "Devanagari", "Thai", "Kana", "Han", "Hangul", "Greek", "Hebrew", "Han"]
+
+
 def test_no_labelled_documents(spark, documents):
     model = train(documents.where("false"))
     rows = documents.select(languages(spark, model, F.col("text")).alias("found")).collect()

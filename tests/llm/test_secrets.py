@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,15 @@ def test_masking_and_digest(spark, texts, tmp_path):
     assert row.base_sha256 == hashlib.sha256(expected.encode()).hexdigest() and row.spans == expected
 
 
+def test_many_secrets_in_one_text(spark):
+    line = "\ufeffé🙂 0123456789abcdef token=0123456789abcdef0123\n"
+    documents = spark.createDataFrame([(1, line * 50_000), (2, "\ufeff no secret"), (3, "0123456789abcdef")], "doc_id bigint, text string")
+    began = time.monotonic()
+    masked = {r.doc_id: r.text for r in mask_secrets(documents).collect()}
+    assert time.monotonic() - began < 60
+    assert masked == {1: "\ufeffé🙂 [secret] [secret]\n" * 50_000, 2: "\ufeff no secret", 3: "[secret]"}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert secret_spans(empty).count() == mask_secrets(empty).count() == 0
