@@ -16,6 +16,7 @@ from balancete.functions.tax_ids import mask_tax_id, repair_tax_id
 from balancete.operators.common import (
     RATIO,
     TOTAL,
+    carrier_balances,
     divide_rounded,
     leaf_rows,
     ranked,
@@ -563,7 +564,9 @@ def run_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_market_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market_statistics(*_facts_dim(spark, tables_dir))
+    """Stores the carriers' balances, so that all parts of the record come from one scan of the facts."""
+    facts, dim = _facts_dim(spark, tables_dir)
+    return market_statistics(materialize(carrier_balances(facts), "carrier-balances"), dim)
 
 
 def run_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:

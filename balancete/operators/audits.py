@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.operators.common import TOTAL, leaf_rows, ranked
+from balancete.operators.common import LEAF_LENGTH, TOTAL, leaf_rows, ranked
 from balancete.sources.tables import Tables
 
 
 def orphan_facts(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Fact rows (and their distinct carriers) whose carrier is missing from the dimension."""
-    orphans = facts.join(dim.select("reg_ans"), "reg_ans", "left_anti")
-    return orphans.agg(F.count("*").alias("orphan_rows"), F.count_distinct("reg_ans").alias("orphan_carriers"))
+    carriers = facts.groupBy("reg_ans").agg(F.count("*").alias("rows"))
+    orphans = carriers.join(dim.select("reg_ans"), "reg_ans", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows"), F.count("reg_ans").alias("orphan_carriers"))
 
 
 def null_audit(facts: DataFrame) -> DataFrame:
@@ -38,24 +39,32 @@ def table_row_counts(dim: DataFrame, facts: DataFrame) -> DataFrame:
     return d.unionByName(f)
 
 
-def _profile(rows: DataFrame, scope: str) -> DataFrame:
-    return rows.agg(
-        F.lit(scope).alias("scope"),
-        F.count_distinct("reg_ans").alias("carriers"),
-        F.count_distinct("data_trimestre").alias("periods"),
-        F.sum("vl_saldo_final").cast(TOTAL).alias("total_value"),
-        F.min("vl_saldo_final").alias("min_value"),
-        F.max("vl_saldo_final").alias("max_value"),
-    )
-
-
 def ledger_profile(facts: DataFrame) -> DataFrame:
-    """Carriers, periods, sum, min and max for all rows and for leaf rows.
+    """Carriers, periods, sum, min and max for all rows and for leaf rows, from one scan.
 
     The sum deliberately adds YTD balances across quarters; it is a load check,
     not an expense figure.
     """
-    return _profile(facts, "all").unionByName(_profile(leaf_rows(facts), "leaf"))
+    amount = F.col("vl_saldo_final")
+    leaf = F.coalesce(F.length("conta_contabil") == LEAF_LENGTH, F.lit(False))
+    groups = facts.groupBy("reg_ans", "data_trimestre", leaf.alias("leaf"))
+    groups = groups.agg(F.sum(amount).alias("total"), F.min(amount).alias("least"), F.max(amount).alias("most"))
+
+    def profile(scope: str, counted: Column) -> Column:
+        def only(name: str) -> Column:
+            return F.when(counted, F.col(name))
+
+        return F.struct(
+            F.lit(scope).alias("scope"),
+            F.count_distinct(only("reg_ans")).alias("carriers"),
+            F.count_distinct(only("data_trimestre")).alias("periods"),
+            F.sum(only("total")).cast(TOTAL).alias("total_value"),
+            F.min(only("least")).alias("min_value"),
+            F.max(only("most")).alias("max_value"),
+        )
+
+    both = groups.agg(F.array(profile("all", F.lit(True)), profile("leaf", F.col("leaf"))).alias("profiles"))
+    return both.select(F.inline("profiles"))
 
 
 def account_level_profile(facts: DataFrame) -> DataFrame:
@@ -70,10 +79,12 @@ def account_level_profile(facts: DataFrame) -> DataFrame:
 def top_entries(facts: DataFrame, dim: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest leaf fact rows of any period with the carrier's name.
 
-    Rows without a dimension row are removed by a semi join on the dimension's
-    keys, then each partition keeps its own top ``k`` before the final merge.
+    Each carrier's own ``k`` largest rows are found first, so the join with the dimension
+    sees a few rows of each carrier, however many it files.
     """
-    named = leaf_rows(facts).join(dim.select("reg_ans"), "reg_ans", "left_semi")
+    largest = Window.partitionBy("reg_ans").orderBy(F.col("vl_saldo_final").desc(), F.col("id").asc())
+    few = leaf_rows(facts).withColumn("place", F.row_number().over(largest)).where(F.col("place") <= k)
+    named = few.join(dim.select("reg_ans"), "reg_ans", "left_semi")
     top = ranked(named, [F.col("vl_saldo_final").desc(), F.col("id").asc()], k)
     return top.join(dim.select("reg_ans", "razao_social"), "reg_ans").select(
         "rank", "id", "reg_ans", "razao_social", "data_trimestre", "vl_saldo_final"

@@ -24,6 +24,17 @@ def leaf_rows(facts: DataFrame, account: str = "conta_contabil", leaf_length: in
     return facts.filter(F.length(account) == leaf_length)
 
 
+def carrier_balances(facts: DataFrame) -> DataFrame:
+    """``facts`` with one row per carrier and quarter for its leaves, and one for its other accounts.
+
+    It has the columns of ``facts`` that totals are made from, so every query on totals, carriers or quarters gives
+    the same answer over it. A job with several of them stores it once and scans the facts a single time.
+    """
+    leaf = F.length("conta_contabil") == LEAF_LENGTH
+    groups = facts.groupBy("reg_ans", "data_trimestre", leaf.alias("leaf"))
+    return groups.agg(F.min("conta_contabil").alias("conta_contabil"), F.sum("vl_saldo_final").cast(TOTAL).alias("vl_saldo_final")).drop("leaf")
+
+
 def latest_period(facts: DataFrame, period: str = "data_trimestre") -> Column:
     """The table-wide maximum period, as a scalar subquery evaluated once."""
     return facts.select(F.max(period)).scalar()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.tax_ids import is_valid_tax_id
@@ -19,12 +19,12 @@ MISSING_NAME = "Missing Razao Social; "
 NON_POSITIVE = "Non-Positive Value; "
 
 
-def validation_errors() -> F.Column:
+def validation_errors(valid_tax_id: Column) -> Column:
     """Concatenated reasons of every failed rule; '' when the line passes all three."""
     name = F.col("legal_name")
     amount = F.col("amount")
     return F.concat(
-        F.when(~is_valid_tax_id("tax_id"), F.lit(INVALID_TAX_ID)).otherwise(F.lit("")),
+        F.when(~valid_tax_id, F.lit(INVALID_TAX_ID)).otherwise(F.lit("")),
         F.when(name.isNull() | (name == ""), F.lit(MISSING_NAME)).otherwise(F.lit("")),
         F.when(amount.isNull() | (amount <= 0), F.lit(NON_POSITIVE)).otherwise(F.lit("")),
     )
@@ -34,11 +34,12 @@ def validate_split(enriched: DataFrame) -> DataFrame:
     """Every enriched line with its ``validation_errors`` and ``is_clean`` flag.
 
     One pass flags the rows; the clean and quarantine outputs are two filters of
-    it, so each row lands in exactly one of them.
+    it, so each row lands in exactly one of them. Tax ids that the enrichment has
+    checked (``has_valid_tax_id``) are not checked again line by line.
     """
-    return enriched.withColumn("validation_errors", validation_errors()).withColumn(
-        "is_clean", F.col("validation_errors") == ""
-    )
+    valid = F.col("has_valid_tax_id") if "has_valid_tax_id" in enriched.columns else is_valid_tax_id("tax_id")
+    flagged = enriched.withColumn("validation_errors", validation_errors(valid)).drop("has_valid_tax_id")
+    return flagged.withColumn("is_clean", F.col("validation_errors") == "")
 
 
 def clean_rows(validated: DataFrame) -> DataFrame:
@@ -61,16 +62,16 @@ def quarantine_reason_counts(validated: DataFrame) -> DataFrame:
 def stage_counts(lines: DataFrame, registry: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
     """Row counts at each stage of the report run, one row per stage.
 
-    Each count is a one-row aggregate; they are joined side by side and unpivoted.
+    Each count is a one-row aggregate; they are joined side by side and unpivoted. The consolidated ledger is stored once.
     """
     matched = filter_description(lines, needle).select(parse_locale_amount("vl_saldo_final").alias("amount"))
-    consolidated = consolidate_ledger(lines, needle)
+    consolidated = materialize(consolidate_ledger(lines, needle), "counted-ledger")
     dedup_registry = dedupe_registry(registry)
     matched_ids = dedup_registry.select(F.col("carrier_id").alias("reg_id"))
     enriched_flags = consolidated.join(
         matched_ids, consolidated["carrier_id"] == matched_ids["reg_id"], "left"
     ).select(F.col("reg_id").isNull().alias("unmatched"))
-    validated = validate_split(enrich_with_registry(consolidated, dedup_registry))
+    validated = validate_split(enrich_with_registry(consolidated, dedup_registry, check_tax_ids=True))
 
     parts = [
         lines.agg(F.count("*").alias("rows_in")),
@@ -98,7 +99,7 @@ def stage_counts(lines: DataFrame, registry: DataFrame, needle: str = CLAIMS_NEE
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    enriched = enrich_with_registry(consolidate_ledger(t.filing_lines()), dedupe_registry(t.carrier_registry()))
+    enriched = enrich_with_registry(consolidate_ledger(t.filing_lines()), dedupe_registry(t.carrier_registry()), check_tax_ids=True)
     return validate_split(enriched)
 
 

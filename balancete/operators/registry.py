@@ -46,13 +46,14 @@ def dedupe_registry(registry: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_registry(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+def enrich_with_registry(ledger: DataFrame, registry: DataFrame, check_tax_ids: bool = False) -> DataFrame:
     """Attach tax id, name, state and modality to every consolidated line.
 
     ``registry`` is the de-duplicated registry (one row per carrier id), so the
     left join keeps the row count. Empty registry texts count as missing. Spark
     broadcasts the registry when its measured size allows and otherwise uses a
-    sort-merge join whose skewed partitions AQE splits.
+    sort-merge join whose skewed partitions AQE splits. With ``check_tax_ids`` a
+    column ``has_valid_tax_id`` follows; the registry's ids are checked before the join, once each.
     """
     reg = registry.select(
         F.col("carrier_id"),
@@ -60,7 +61,9 @@ def enrich_with_registry(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         blank_to_null("legal_name").alias("reg_legal_name"),
         blank_to_null("state").alias("reg_state"),
         blank_to_null("modality").alias("reg_modality"),
+        *([is_valid_tax_id(repair_tax_id(blank_to_null("tax_id"))).alias("reg_valid")] if check_tax_ids else []),
     )
+    valid = F.when(F.col("reg_tax_id").isNotNull(), F.col("reg_valid")).otherwise(is_valid_tax_id(repair_tax_id("tax_id")))
     joined = ledger.join(reg, "carrier_id", "left")
     return joined.select(
         "period",
@@ -71,6 +74,7 @@ def enrich_with_registry(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         F.coalesce("reg_legal_name", "legal_name").alias("legal_name"),
         F.coalesce("reg_state", F.lit(UNKNOWN_STATE)).alias("state"),
         F.coalesce("reg_modality", F.lit(UNKNOWN_MODALITY)).alias("modality"),
+        *([valid.alias("has_valid_tax_id")] if check_tax_ids else []),
     )
 
 
@@ -82,10 +86,10 @@ def validate_tax_ids(registry: DataFrame) -> DataFrame:
 
 def unmatched_carriers(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Carriers in the consolidated ledger with no registry line (NULL id included)."""
-    missing = ledger.join(registry.select("carrier_id"), "carrier_id", "left_anti")
-    return missing.groupBy("carrier_id").agg(
+    carriers = ledger.groupBy("carrier_id").agg(
         F.count("*").alias("rows"), F.sum("amount").cast(TOTAL).alias("total_amount")
     )
+    return carriers.join(registry.select("carrier_id"), "carrier_id", "left_anti")
 
 
 def registry_changes(listings: dict[str, DataFrame]) -> DataFrame:

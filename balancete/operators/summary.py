@@ -49,7 +49,7 @@ def valid_carriers(carriers: DataFrame, registry: DataFrame) -> DataFrame:
     """The ``carriers`` (carrier_id) whose positive lines pass validation, with name, state and modality."""
     nothing = [F.lit(None).cast("string").alias(c) for c in ("account", "tax_id", "legal_name")]
     lines = carriers.select("carrier_id").distinct().select("carrier_id", F.lit(None).cast("date").alias("period"), F.lit(1).alias("amount"), *nothing)
-    return clean_rows(validate_split(enrich_with_registry(lines, dedupe_registry(registry)))).select(*GROUP_KEYS)
+    return clean_rows(validate_split(enrich_with_registry(lines, dedupe_registry(registry), check_tax_ids=True))).select(*GROUP_KEYS)
 
 
 def summarise_ledger(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def top_spender(summary: DataFrame) -> DataFrame:
 
 def clean_ledger(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Consolidated, enriched and validated lines that passed every rule."""
-    enriched = enrich_with_registry(consolidate_ledger(lines), dedupe_registry(registry))
+    enriched = enrich_with_registry(consolidate_ledger(lines), dedupe_registry(registry), check_tax_ids=True)
     return clean_rows(validate_split(enriched))
 
 

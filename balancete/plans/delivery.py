@@ -37,7 +37,7 @@ def deliver_report_files(lines: DataFrame, registry: DataFrame, folder: str) ->
     """Write the report's five datasets below ``folder``, in place of earlier ones, and return their control totals."""
     spark = lines.sparkSession
     consolidated = materialize(consolidate_ledger(lines), "delivery-consolidated")
-    validated = materialize(validate_split(enrich_with_registry(consolidated, dedupe_registry(registry))), "delivery-validated")
+    validated = materialize(validate_split(enrich_with_registry(consolidated, dedupe_registry(registry), check_tax_ids=True)), "delivery-validated")
     summary = materialize(carrier_summary(clean_rows(validated)), "delivery-summary")
 
     ledgers = {

@@ -69,7 +69,7 @@ def report_etl(
     consolidated = materialize(consolidate_matched(ingested_to_matched(ingested_lines(decoded))), "report-consolidated")
     write_zipped_csv(consolidated, f"{out_dir}/consolidated", CONSOLIDATED_MEMBER)
 
-    enriched = enrich_with_registry(consolidated, dedupe_registry(registry))
+    enriched = enrich_with_registry(consolidated, dedupe_registry(registry), check_tax_ids=True)
     validated = materialize(validate_split(enriched), "report-validated")
     write_zipped_csv(validated.drop("validation_errors", "is_clean"), f"{out_dir}/enriched", ENRICHED_MEMBER)
     write_csv(clean_rows(validated), f"{out_dir}/clean")

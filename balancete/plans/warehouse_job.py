@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import parse_plain_amount
 from balancete.operators import analytics, audits
-from balancete.operators.common import LEAF_LENGTH, TOTAL
+from balancete.operators.common import LEAF_LENGTH, TOTAL, carrier_balances
 from balancete.operators.ledger import consolidate_ledger
 from balancete.operators.registry import dedupe_registry
 from balancete.operators.summary import valid_carriers
@@ -42,7 +42,11 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
 
 def analytical_reports(facts: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
-    """The audit script's sections and the four analytical queries over a warehouse."""
+    """The audit script's sections and the four analytical queries over a warehouse.
+
+    The analytical queries share the carriers' stored balances.
+    """
+    balances = materialize(carrier_balances(facts), "carrier-balances")
     return {
         "table_row_counts": audits.table_row_counts(dim, facts),
         "orphan_facts": audits.orphan_facts(facts, dim),
@@ -51,10 +55,10 @@ def analytical_reports(facts: DataFrame, dim: DataFrame) -> dict[str, DataFrame]
         "ledger_profile": audits.ledger_profile(facts),
         "account_level_profile": audits.account_level_profile(facts),
         "top_entries": audits.top_entries(facts, dim),
-        "top_growth": analytics.top_growth(facts, dim),
-        "top_states": analytics.top_states(facts, dim),
-        "avg_per_carrier_by_state": analytics.avg_per_carrier_by_state(facts, dim),
-        "above_market_carriers": analytics.above_market_carriers(facts, dim),
+        "top_growth": analytics.top_growth(balances, dim),
+        "top_states": analytics.top_states(balances, dim),
+        "avg_per_carrier_by_state": analytics.avg_per_carrier_by_state(balances, dim),
+        "above_market_carriers": analytics.above_market_carriers(balances, dim),
     }
 
 

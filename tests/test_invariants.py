@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancete.operators import analytics, warehouse
+from balancete.operators.common import carrier_balances
 from balancete.operators.ledger import consolidate_ledger
 from balancete.operators.quality import validate_split
 from balancete.operators.registry import dedupe_registry, enrich_with_registry
@@ -97,3 +98,16 @@ def test_ids_do_not_depend_on_partitions(spark):
     rows = spark.range(5000).selectExpr("id % 700 AS a", "id % 11 AS b")
     one, other = ({(r.id, r.a, r.b) for r in assign_ids(rows.repartition(n), ["a", "b"], 7).collect()} for n in (1, 9))
     assert one == other and {i for i, *_ in one} == set(range(7, 5007))
+
+
+def test_reports_over_stored_balances(tables):
+    facts, dim = tables.expense_facts(), tables.carrier_dim()
+    balances = carrier_balances(facts)
+    for report in (analytics.top_growth, analytics.top_states, analytics.avg_per_carrier_by_state, analytics.above_market_carriers, analytics.market_statistics):
+        assert sorted(map(str, report(facts, dim).collect())) == sorted(map(str, report(balances, dim).collect())), report.__name__
+
+
+def test_checked_tax_ids_give_the_same_split(tables):
+    lines = consolidate_ledger(tables.filing_lines()), dedupe_registry(tables.carrier_registry())
+    one, other = (validate_split(enrich_with_registry(*lines, check_tax_ids=checked)) for checked in (False, True))
+    assert one.columns == other.columns and one.exceptAll(other).count() == other.exceptAll(one).count() == 0
