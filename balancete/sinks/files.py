@@ -18,12 +18,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
+from balancete.storage import filesystem_of
 from balancete.workspace import new_folder, qualified_path
 
 CSV_OPTIONS = {
@@ -107,14 +107,10 @@ class ZippedCsv:
     parts: list[Part]
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path.removeprefix("file:"))
-
-
 def _deflate_lines(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
-        filesystem, root = _filesystem(folder)
+        filesystem, root = filesystem_of(folder)
         filesystem.create_dir(root, recursive=True)
         # Each attempt has its own file; only that of the successful one is named in the result.
         name = f"part-{context.partitionId()}-{context.taskAttemptId()}"
@@ -153,8 +149,8 @@ def _frame(member: str, crc: int, packed: int, plain: int) -> tuple[bytes, bytes
 def _join_parts(folder: str, names: list[str], target: str, before: bytes, after: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            source, root = _filesystem(folder)
-            filesystem, path = _filesystem(target)
+            source, root = filesystem_of(folder)
+            filesystem, path = filesystem_of(target)
             filesystem.create_dir(path.rpartition("/")[0], recursive=True)
             unfinished = f"{path}.{TaskContext.get().taskAttemptId()}"
             with filesystem.open_output_stream(unfinished) as out:
@@ -195,7 +191,7 @@ def write_zipped_csv(df: DataFrame, folder: str, member: str, *, order: list[Col
     join = _join_parts(parts_folder, [part.name for part in written], path, before + first, END + after)
     spark.range(1, numPartitions=1).mapInArrow(join, "path string").collect()
     if written:
-        filesystem, root = _filesystem(parts_folder)
+        filesystem, root = filesystem_of(parts_folder)
         filesystem.delete_dir(root)
 
     parts, offset = [], len(before) + len(first)
@@ -207,7 +203,7 @@ def write_zipped_csv(df: DataFrame, folder: str, member: str, *, order: list[Col
 
 def _inflated(path: str, offset: int, packed: int, crc: int) -> Iterator[str]:
     """Lines of one part of an archive, checked against its checksum at the end."""
-    filesystem, root = _filesystem(path)
+    filesystem, root = filesystem_of(path)
     packer, decoder, found, rest = zlib.decompressobj(wbits=-15), codecs.getincrementaldecoder("utf-8")(), 0, ""
     with filesystem.open_input_file(root) as archive:
         archive.seek(offset)

@@ -2,8 +2,9 @@
 
 A ZIP cannot be split, so each archive is opened by one Python task with the
 standard library's ``zipfile``; everything after decoding (filtering, parsing,
-de-duplication) runs as ordinary Spark expressions. Archive rows arrive as a
-``binaryFile``-style table (path, modification_time, length, content).
+de-duplication) runs as ordinary Spark expressions. Archives arrive as a
+``binaryFile``-style table (path, modification_time, length, content), or as files
+in a folder, of which tasks read the ranges they need.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from balancete.functions.quarters import detect_quarter, file_name, folder_year
 from balancete.functions.text import strip_ws
 from balancete.operators.ledger import CLAIMS_NEEDLE
 from balancete.sources.tables import FILING_ARCHIVES, Tables
+from balancete.storage import open_ranges
 from balancete.workspace import materialize
 
 # Header names of a filing CSV member, and the ones the report reads.
@@ -66,9 +69,9 @@ OUTCOMES = {
 UNREADABLE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, NotImplementedError, ValueError)
 
 
-def _open_zip(content: bytes) -> zipfile.ZipFile | None:
+def _open_zip(content: bytes | BinaryIO) -> zipfile.ZipFile | None:
     try:
-        return zipfile.ZipFile(io.BytesIO(content))
+        return zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
     except (zipfile.BadZipFile, OSError, ValueError):
         return None
 
@@ -109,7 +112,7 @@ def _status_row(source: str, status: str) -> dict:
     return {"source_file": source, "line_no": 0, "status": status}
 
 
-def _data_member(content: bytes | None) -> tuple[zipfile.ZipFile | None, str | None, str]:
+def _data_member(content: bytes | BinaryIO | None) -> tuple[zipfile.ZipFile | None, str | None, str]:
     """The archive, its first data member, and what keeps the member from being read ('ok' if nothing).
 
     The member is unpacked once in small pieces and not kept, so that damage at its end
@@ -153,7 +156,7 @@ def _field_places(header: list[str] | None) -> dict[str, int]:
     return {f: names.index(f) for f in LEDGER_FIELDS if f in names}
 
 
-def _decode_archive(path: str, content: bytes | None) -> Iterator[list[dict]]:
+def _decode_archive(path: str, content: bytes | BinaryIO | None) -> Iterator[list[dict]]:
     """Yields batches of decoded lines of one archive, ending with its status row."""
     source = path.rsplit("/", 1)[-1]
     zf, member, problem = _data_member(content)
@@ -210,16 +213,23 @@ def archive_outcomes(archives: DataFrame) -> DataFrame:
 _DECODED_COLUMNS = [c.split()[0] for c in DECODED_SCHEMA.split(", ")]
 
 
+def _decoded_frame(rows: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame(
+        {c: pd.Series([r.get(c) for r in rows], dtype="int64" if c == "line_no" else object) for c in _DECODED_COLUMNS}
+    )
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            for rows in _decode_archive(path, content):
-                yield pd.DataFrame(
-                    {
-                        c: pd.Series([r.get(c) for r in rows], dtype="int64" if c == "line_no" else object)
-                        for c in _DECODED_COLUMNS
-                    }
-                )
+            yield from map(_decoded_frame, _decode_archive(path, content))
+
+
+def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path in batch["path"]:
+            with open_ranges(path) as archive:
+                yield from map(_decoded_frame, _decode_archive(path, archive))
 
 
 def decode_archives(archives: DataFrame) -> DataFrame:
@@ -234,6 +244,22 @@ def decode_archives(archives: DataFrame) -> DataFrame:
     return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
+def decode_archive_files(files: DataFrame) -> DataFrame:
+    """As :func:`decode_archives`, for a ``binaryFile`` scan or stream, of which only ``path`` is read.
+
+    Spark lists the files and deals them to tasks by size. Each task opens its archives where they lie and
+    fetches them in pieces, so no archive passes through a shuffle or has to fit in memory, and none is too large.
+    A file system that fails ends the task, to be tried again; it never counts as a damaged archive.
+    Files without a byte are skipped, as in all of Spark's file scans.
+    """
+    return files.select("path").mapInPandas(_decode_files, DECODED_SCHEMA)
+
+
+def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded lines and status rows of every file in ``folder`` and the folders below it."""
+    return decode_archive_files(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder))
+
+
 def ingested_lines(decoded: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
     """Claims-expense lines of decoded archives with parsed balances."""
     lines = decoded.filter(F.col("line_no") > 0)

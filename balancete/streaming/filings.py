@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from balancete.operators.common import TOTAL
 from balancete.operators.ledger import CLAIMS_NEEDLE, DEDUP_KEYS, nonzero_ledger
 from balancete.workspace import path_exists
-from balancete.sources.archives import DECODED_SCHEMA, archive_status, decode_archives, ingested_lines
+from balancete.sources.archives import DECODED_SCHEMA, archive_status, decode_archive_files, ingested_lines
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -167,7 +167,7 @@ def stream_ingest_archives(
     The file source's checkpointed log records which archives each batch took,
     so after a restart no archive is read twice; a batch that failed midway is
     replayed with the same archives and overwrites its own output partition.
-    Failed archives are recorded in ``output_dir/status`` and never retried.
+    Failed archives are recorded in ``output_dir/status`` and never retried. Archives may have any size.
     """
     archives = (
         spark.readStream.format("binaryFile")
@@ -177,7 +177,7 @@ def stream_ingest_archives(
         .option("recursiveFileLookup", "true")
         .load(landing_dir)
     )
-    decoded = decode_archives(archives.select("path", "content"))
+    decoded = decode_archive_files(archives)
     return (
         decoded.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_write_batch(output_dir))
