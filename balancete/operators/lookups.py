@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.text import fold_accents, fold_accents_py, like_to_regex
@@ -10,6 +10,8 @@ from balancete.operators.analytics import top_carriers
 from balancete.sources.tables import Tables
 
 DIM_COLUMNS = ["reg_ans", "cnpj", "razao_social", "uf", "modalidade"]
+# Carrier ids have six digits, so this many in front make at most 1,000 ranges of at most 1,000 carriers.
+RANGE_CHARACTERS = 3
 
 
 def search_carriers(dim: DataFrame, term: str | None) -> DataFrame:
@@ -29,19 +31,29 @@ def search_carriers(dim: DataFrame, term: str | None) -> DataFrame:
 def carrier_page(dim: DataFrame, term: str | None = None, page: int = 1, limit: int = 10) -> DataFrame:
     """One page of the (optionally searched) directory in carrier-id order, with totals.
 
-    The page is a distributed top-k (``offset`` + ``limit`` over a sort); the
-    total comes from a one-row count joined to the page rows.
+    Carriers are counted per range of ids first, which tells the ranges that the page lies in. Only their rows are
+    read in order, so the last page costs no more than the first. A page past the end has no rows.
     """
     if not isinstance(page, int) or page < 1:
         raise ValueError(f"page must be an integer >= 1, got {page!r}")
     if not isinstance(limit, int) or not 1 <= limit <= 100:
         raise ValueError(f"limit must be an integer from 1 to 100, got {limit!r}")
-    matches = search_carriers(dim, term)
-    rows = matches.orderBy("reg_ans").offset((page - 1) * limit).limit(limit)
-    totals = matches.agg(F.count("*").alias("total")).select(
-        "total", F.ceil(F.col("total") / F.lit(limit)).cast("bigint").alias("total_pages")
+    start, end = (page - 1) * limit, page * limit
+    key_range = F.coalesce(F.substring("reg_ans", 1, RANGE_CHARACTERS), F.lit(""))
+    matches = search_carriers(dim, term).withColumn("key_range", key_range)
+    sizes = matches.groupBy("key_range").agg(F.count("*").alias("size"))
+    ranges = sizes.select(
+        "key_range",
+        "size",
+        (F.sum("size").over(Window.orderBy("key_range")) - F.col("size")).alias("before"),
+        F.sum("size").over(Window.partitionBy()).alias("total"),
     )
-    return rows.crossJoin(F.broadcast(totals)).orderBy("reg_ans")
+    # Each of these holds a row of the page, so there are at most ``limit``.
+    on_page = ranges.where((F.col("before") < end) & (F.col("before") + F.col("size") > start)).drop("size")
+    place = F.col("before") + F.row_number().over(Window.partitionBy("key_range").orderBy("reg_ans"))
+    rows = matches.join(F.broadcast(on_page), "key_range").withColumn("place", place)
+    total_pages = F.ceil(F.col("total") / F.lit(limit)).cast("bigint").alias("total_pages")
+    return rows.where(F.col("place").between(start + 1, end)).select(*DIM_COLUMNS, "total", total_pages).orderBy("reg_ans")
 
 
 def lookup_carrier(dim: DataFrame, tax_ids: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ ZIP archives read with the ``binaryFile`` source), processed oldest first with a
 bounded number of bytes per micro-batch. Every query keeps its progress in a
 checkpoint folder, so a restart resumes exactly where it stopped:
 
-* de-duplication state lives in Spark's state store (no watermark: a copy is
-  recognised however late it lands, so state is kept for every line ever seen;
+* a copy of a line is recognised however late it lands. The consolidated ledger looks for copies in what it
+  has stored; the year-to-date sums keep every line seen in Spark's state store (without a watermark;
   the RocksDB provider keeps that state on local disk instead of the heap);
 * outputs are written so that re-running a micro-batch after a failure replaces
   what that batch wrote instead of adding to it.
@@ -27,6 +27,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Input of one micro-batch, enough to keep a cluster busy; a larger file comes alone.
 BYTES_PER_BATCH = 64 << 30
+STORED_LINES = "carrier_id string, account string, amount decimal(18,2), description string, batch_id bigint, period date"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -46,13 +47,14 @@ def landed_lines(spark: SparkSession, source_dir: str, schema, bytes_per_batch:
     )
 
 
-def deduplicated_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
-    """Streaming consolidation: a line already seen in any earlier batch adds nothing.
+def digested_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
+    """Claims-expense lines with digests of their descriptions, which may be long and have to be remembered."""
+    return nonzero_ledger(lines, needle).withColumn("description", F.sha2("description", 256))
 
-    State is kept for every line, so descriptions, which may be long, are replaced by their digests first.
-    """
-    digested = nonzero_ledger(lines, needle).withColumn("description", F.sha2("description", 256))
-    return digested.dropDuplicates(DEDUP_KEYS)
+
+def deduplicated_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
+    """Streaming consolidation in Spark's state: a line already seen in any earlier batch adds nothing."""
+    return digested_ledger(lines, needle).dropDuplicates(DEDUP_KEYS)
 
 
 def _consolidated_columns(df: DataFrame) -> DataFrame:
@@ -68,21 +70,49 @@ def _consolidated_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def read_deduplicated(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The consolidated ledger that :func:`stream_dedupe_filings` has written so far."""
+    return _consolidated_columns(spark.read.schema(STORED_LINES).parquet(output_dir))
+
+
+def append_new_lines(output_dir: str):
+    """foreachBatch writer: store the distinct lines of a batch that no earlier batch had.
+
+    The stored ledger is all there is to remember, so no state grows with it. It is read only for the periods between the
+    batch's first and last, and joined with the batch, which Spark broadcasts while it is small; the ledger is not
+    shuffled then. A batch has its own folder: replayed after a crash, it ignores and replaces what it left there.
+    """
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        lines = lines.dropDuplicates(DEDUP_KEYS).persist()
+        try:
+            new = lines
+            if path_exists(spark, output_dir):
+                first, last = lines.agg(F.min("period"), F.max("period")).first()
+                near = F.col("period").isNull() | F.col("period").between(F.lit(first), F.lit(last))
+                earlier = spark.read.schema(STORED_LINES).parquet(output_dir).where((F.col("batch_id") < batch_id) & near)
+                seen = earlier.join(lines, [earlier[k].eqNullSafe(lines[k]) for k in DEDUP_KEYS], "left_semi")
+                new = lines.join(seen, [lines[k].eqNullSafe(seen[k]) for k in DEDUP_KEYS], "left_anti")
+            new.write.mode("overwrite").partitionBy("period").parquet(f"{output_dir}/batch_id={batch_id}")
+        finally:
+            lines.unpersist()
+
+    return append
+
+
 def stream_dedupe_filings(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, schema, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> StreamingQuery:
     """Start the consolidation stream: new distinct lines are appended to ``output_dir``.
 
-    The Parquet file sink commits each batch once (its log lives in the output
-    folder), so restarts neither lose nor repeat lines.
+    A line that any earlier batch had adds nothing, however late it lands. Restarts neither lose nor repeat lines.
+    Read the ledger with :func:`read_deduplicated`.
     """
-    lines = landed_lines(spark, source_dir, schema, bytes_per_batch)
-    out = _consolidated_columns(deduplicated_ledger(lines))
+    lines = digested_ledger(landed_lines(spark, source_dir, schema, bytes_per_batch)).select(*DEDUP_KEYS)
     return (
-        out.writeStream.format("parquet")
-        .option("path", output_dir)
+        lines.writeStream.foreachBatch(append_new_lines(output_dir))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -202,6 +232,7 @@ __all__ = [
     "stream_dedupe_filings",
     "stream_carrier_period_ytd",
     "stream_ingest_archives",
+    "read_deduplicated",
     "read_ingested",
     "read_ytd",
 ]

@@ -172,6 +172,19 @@ def test_carrier_page_totals_and_bounds(spark):
         lookups.carrier_page(dim, None, limit=101)
 
 
+def test_deep_pages_read_only_their_own_range(spark):
+    ids = F.lpad(F.col("id").cast("string"), 6, "0").alias("reg_ans")
+    dim = spark.range(1_000_000).select(ids, *(F.lit("x").alias(c) for c in lookups.DIM_COLUMNS[1:]))
+    page = lookups.carrier_page(dim, None, page=100_000, limit=10)
+    assert [(int(r.reg_ans), r.total, r.total_pages) for r in page.collect()] == [(i, 1_000_000, 100_000) for i in range(999_990, 1_000_000)]
+    assert lookups.carrier_page(dim, None, page=100_001, limit=10).count() == 0
+    # Sparse ids of several lengths: a page spans many ranges, and pages follow each other without gaps.
+    sparse = dim.where("pmod(hash(reg_ans), 9973) = 0").withColumn("reg_ans", F.expr("CASE WHEN reg_ans % 2 = 0 THEN reg_ans ELSE substring(reg_ans, 1, 2) || reg_ans END"))
+    expected = sorted(r.reg_ans for r in sparse.collect())
+    found = [r.reg_ans for page in range(1, len(expected) // 40 + 2) for r in lookups.carrier_page(sparse, None, page, 40).collect()]
+    assert len(expected) > 80 and found == expected
+
+
 def test_lookup_prefers_smallest_carrier_id(spark):
     _, dim = _small_warehouse(spark)
     ids = lookups.tax_id_frame(spark, ["11222333000181", "00000000000000"])
