@@ -96,6 +96,21 @@ def _facts_dim(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     return t.expense_facts(), t.carrier_dim()
 
 
+def unusual_balances(facts: DataFrame) -> DataFrame:
+    """Every leaf balance with a ``score`` for how likely it is a filing error, such as an amount in thousands.
+
+    Balances grow through the year, so each is divided by its quarter's number. The score is the distance of its size, on a
+    logarithmic scale, from the median of the same carrier's and account's balances: about 7 for a factor of 1,000.
+    A zero counts as one cent; a balance without others to compare with scores 0.
+    """
+    balances = leaf_rows(facts).groupBy("reg_ans", "conta_contabil", "data_trimestre").agg(F.sum("vl_saldo_final").cast(TOTAL).alias("ytd"))
+    size = F.ln(F.greatest(F.abs("ytd").cast("double"), F.lit(0.01)) / F.quarter("data_trimestre"))
+    # One row per quarter, so the median's group stays small.
+    usual = F.median("size").over(Window.partitionBy("reg_ans", "conta_contabil"))
+    scored = balances.withColumn("size", size).withColumn("score", F.abs(F.col("size") - usual))
+    return scored.select("reg_ans", "conta_contabil", "data_trimestre", "ytd", "score")
+
+
 def run_orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_facts(*_facts_dim(spark, tables_dir))
 
@@ -123,3 +138,7 @@ def run_account_level_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_top_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_entries(*_facts_dim(spark, tables_dir))
+
+
+def run_unusual_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unusual_balances(Tables(spark, tables_dir).expense_facts())

@@ -7,14 +7,14 @@ period, drops zero balances and removes lines filed more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import MONEY, parse_locale_amount
 from balancete.functions.dates import parse_period, period_label
 from balancete.functions.quarters import detect_quarter, first_year, quarter_start
 from balancete.functions.text import strip_ws
-from balancete.operators.common import TOTAL
+from balancete.operators.common import TOTAL, leaf_rows
 from balancete.sinks.files import write_zipped_csv
 from balancete.sources.tables import Tables
 from balancete.workspace import lasting_folder, materialize, new_folder
@@ -201,6 +201,36 @@ def current_ledger(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
     )
 
 
+def expense_development(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
+    """How each period's total over leaf accounts grew and was corrected, as known at the end of every quarter since.
+
+    An item counts with its newest line of those that had landed by then. Rows run from the quarter in which a period's first
+    line landed to that of the newest line of any period; ``change`` is the difference to the row before.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86_400).cast("int"))
+    item = ["carrier_id", "period", "account", "item"]
+    filed = leaf_rows(_filed_items(lines, needle), "account").withColumn("landed_at", F.col("arrival.landed_at"))
+    # A row per item and quarter with landings, so that windows see few rows of any item.
+    versions = filed.groupBy(*item, F.trunc(day, "quarter").alias("known_at")).agg(F.max(F.struct("arrival", "amount")).alias("last"))
+    before = F.lag("last.amount").over(Window.partitionBy(*item).orderBy("known_at"))
+    steps = versions.select("period", "known_at", F.col("last.amount").alias("amount"), before.alias("before"))
+    moves = steps.groupBy("period", "known_at").agg(
+        F.sum(F.col("amount") - F.coalesce("before", F.lit(0))).alias("step"), F.count_if(F.col("before").isNull()).alias("added")
+    )
+    # From here on there is a row per period and quarter at most.
+    in_order = Window.partitionBy("period").orderBy("known_at")
+    newest = F.max("known_at").over(Window.partitionBy())
+    until = F.coalesce(F.add_months(F.lead("known_at").over(in_order), -3), newest)
+    known = moves.select(
+        "period",
+        F.sequence("known_at", until, F.expr("INTERVAL 3 MONTHS")).alias("quarters"),
+        F.sum("added").over(in_order).alias("items"),
+        F.sum("step").over(in_order).cast(TOTAL).alias("total"),
+    ).select("period", F.explode("quarters").alias("known_at"), "items", "total")
+    change = (F.col("total") - F.lag("total").over(in_order)).cast("decimal(29,2)")
+    return known.select("period", "known_at", "items", "total", change.alias("change"))
+
+
 def misread_balances(lines: DataFrame, needle: str = CLAIMS_NEEDLE) -> DataFrame:
     """Claims-expense lines whose balance text is no number, or has a decimal point where a comma belongs.
 
@@ -305,3 +335,7 @@ def run_account_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ledger_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_restatements(Tables(spark, tables_dir).filing_lines())
+
+
+def run_expense_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expense_development(_lines(spark, tables_dir))
