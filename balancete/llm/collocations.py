@@ -2,16 +2,16 @@
 
 Candidates are found as Apriori does: a phrase occurs often enough only if the phrases in it do. One pass over the
 texts per length sums phrases by hash, and what reaches the minimum sets a bit that the next length asks for. A last
-such pass writes out the candidates themselves. They become double-array tries over bytes, each of bounded size, which
-Spark broadcasts. Every task puts all words of its texts at a trie's root and advances all of them at once, byte by byte;
-a phrase is counted wherever one arrives at its end. The sums over all tasks are exact.
+pass counts the candidates themselves. Each block of texts, of bounded size, writes out its own as a double-array trie over
+bytes, puts all their first words at its root and advances all of them at once, byte by byte; a phrase is counted wherever
+one arrives at its end. Spark sums the blocks' counts by phrase. However many phrases there are, texts are read once per
+length and once more, and no task holds the phrases of more than a block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ from balancete.workspace import materialize
 LONGEST = 4
 #: Bits that tell which phrases may be frequent. More than one frequent phrase in ten bits makes more candidates, never fewer.
 BITS = 1 << 27
-#: Bytes of the phrases in one trie. What does not fit takes a further pass over the texts.
-TRIE_BYTES = 8 << 20
+#: Bytes of the phrases in one trie, and of the texts that it counts. Either ends a block; the next one has its own trie.
+TRIE_BYTES = 2 << 20
+BLOCK_BYTES = 8 << 20
 UNKNOWN = "und"
 
 WORD, BREAK = 1, 2
@@ -146,46 +147,31 @@ class Known:
         return new
 
 
-def _written_out(shared: Broadcast, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The different phrases of a task's texts that may be frequent, and an empty one for each language."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [Known() for _ in range(longest)]
-        for own in pieces(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(own.langs, pa.string()), pa.array([""] * len(own.langs)), pa.array([0] * len(own.langs), pa.int32())], ["lang", "phrase", "words"])
-            spaced = own.spaced()
-            for length, (at, hashes) in enumerate(phrases(own, shared.value, longest), 1):
-                likely = _is_set(shared.value, hashes)
-                hashes, places = np.unique(hashes[likely], return_index=True)
-                first = at[likely][places[known[length - 1].unseen(hashes)]]
-                langs = pa.array(own.langs, pa.string()).take(pa.array(own.lang[first]))
-                yield pa.RecordBatch.from_arrays([langs, _strings(spaced, first, length), pa.array(np.full(len(first), length, np.int32))], ["lang", "phrase", "words"])
-
-    return run
-
-
 class DoubleArray:
     """A trie over byte strings in two arrays: the child of state s by byte b is ``base[s] + b`` if ``parent`` of that is s."""
 
     def __init__(self, keys: pa.Array):
-        offsets, data = (np.frombuffer(x, t) for x, t in zip(keys.cast(pa.large_binary()).buffers()[1:], (np.int64, np.uint8), strict=True))
+        order = pc.sort_indices(keys).to_numpy()
+        keys = keys.take(pa.array(order)).cast(pa.large_binary())
+        offsets, data = (np.frombuffer(x, t) for x, t in zip(keys.buffers()[1:], (np.int64, np.uint8), strict=True))
         starts, lengths = offsets[: len(keys)], np.diff(offsets[: len(keys) + 1])
-        # Nodes by depth; those of one parent follow each other.
-        node, total, parents, labels = np.zeros(len(keys), dtype=np.int64), 1, [np.zeros(1, np.int32)], [np.zeros(1, np.uint8)]
+        # Nodes by depth; those of one parent follow each other, as the keys are sorted.
+        node, total, parents, labels = np.zeros(len(keys), dtype=np.int32), 1, [np.zeros(1, np.int32)], [np.zeros(1, np.uint8)]
         depth, going = 0, np.flatnonzero(lengths)
         while len(going):
-            edges, own = np.unique(node[going] << 8 | data[starts[going] + depth], return_inverse=True)
-            parents.append((edges >> 8).astype(np.int32))
-            labels.append((edges & 255).astype(np.uint8))
-            node[going] = total + own
-            total, depth = total + len(edges), depth + 1
+            above, letter = node[going], data[starts[going] + depth]
+            new = np.append(True, (above[1:] != above[:-1]) | (letter[1:] != letter[:-1]))
+            parents.append(above[new])
+            labels.append(letter[new])
+            node[going] = total - 1 + np.cumsum(new)
+            total, depth = total + len(parents[-1]), depth + 1
             going = going[lengths[going] > depth]
         parent, label = np.concatenate(parents), np.concatenate(labels)
         base, slot = self._placed(parent, label)
         self.base, self.parent, self.key = (np.full(int(slot.max()) + 257, x, dtype=np.int32) for x in (0, -1, -1))
         self.base[slot] = base
         self.parent[slot[1:]] = slot[parent[1:]]
-        self.key[slot[node]] = np.arange(len(keys))
+        self.key[slot[node]] = order
 
     @staticmethod
     def _placed(parent: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,25 +227,63 @@ class DoubleArray:
             states, at = ahead[right], at[right] + 1
 
 
-def _key(lang: Column | pa.Array, phrase: Column | pa.Array) -> pa.Array:
+def _key(lang: str | pa.Array, phrase: pa.Array) -> pa.Array:
     """Language, line end, phrase, space: no phrase holds a line end, and a space ends each of its words."""
-    spaced = pc.if_else(pc.equal(phrase, ""), "", pc.binary_join_element_wise(phrase, " ", ""))
-    return pc.binary_join_element_wise(lang, "\n", spaced, "")
+    return pc.binary_join_element_wise(lang, "\n", phrase, " ", "")
+
+
+class Block:
+    """Texts whose phrases are counted together: each different one that may be frequent, and where words begin."""
+
+    def __init__(self, longest: int):
+        self.known = [Known() for _ in range(longest)]
+        self.found: list[pa.RecordBatch] = []
+        self.places: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]] = []
+        self.phrase_bytes = self.text_bytes = 0
+
+    def add(self, own: Pieces, likely: np.ndarray) -> None:
+        own = own.spaced()
+        for length, (at, hashes) in enumerate(phrases(own, likely, len(self.known)), 1):
+            frequent = _is_set(likely, hashes)
+            at, hashes = at[frequent], hashes[frequent]
+            if length == 1:
+                self.places.append((own.data, own.starts[at].astype(np.int32), own.lang[at], own.langs))
+            hashes, places = np.unique(hashes, return_index=True)
+            first = at[places[self.known[length - 1].unseen(hashes)]]
+            strings = _strings(own, first, length)
+            langs = pa.array(own.langs, pa.string()).take(pa.array(own.lang[first]))
+            self.found.append(pa.RecordBatch.from_arrays([langs, strings, pa.array(np.full(len(first), length, np.int32))], ["lang", "phrase", "words"]))
+            self.phrase_bytes += strings.nbytes
+        self.text_bytes += len(own.data)
+
+    def counted(self) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(self.found).combine_chunks()
+        if not len(found):
+            return
+        trie = DoubleArray(_key(found.column("lang"), found.column("phrase")).combine_chunks())
+        totals = np.zeros(len(found), dtype=np.int64)
+        for data, starts, lang, langs in self.places:
+            states = np.array([trie.find(f"{lang}\n".encode()) for lang in langs])[lang]
+            ended = [np.zeros(0, np.int32), *trie.ends(data, starts[states >= 0], states[states >= 0])]
+            totals += np.bincount(np.concatenate(ended), minlength=len(totals))
+        yield from found.append_column("a", pa.array(totals)).to_batches()
+
+
+def _counted(shared: Broadcast, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often phrases that may be frequent occur in each block of texts, and as an empty phrase all words of a language."""
 
-
-def _counted(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, ids = shared.value
-        totals = np.zeros(len(ids), dtype=np.int64)
-        for own in (x.spaced() for x in pieces(batches)):
-            roots = np.array([trie.find(f"{lang}\n".encode()) for lang in own.langs])
-            at = np.flatnonzero(own.room)
-            states = roots[own.lang[at]]
-            found = list(trie.ends(own.data, own.starts[at[states >= 0]], states[states >= 0]))
-            if found:
-                totals += np.bincount(np.concatenate(found), minlength=len(totals))
-        held = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[held]), pa.array(totals[held])], ["id", "a"])
+        block = Block(longest)
+        for own in pieces(batches):
+            words = np.bincount(own.lang[own.room > 0], minlength=len(own.langs))
+            nothing = [pa.array([""] * len(words), pa.string()), pa.array(np.zeros(len(words), np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(own.langs, pa.string()), *nothing, pa.array(words)], ["lang", "phrase", "words", "a"])
+            block.add(own, shared.value)
+            if block.phrase_bytes >= TRIE_BYTES or block.text_bytes >= BLOCK_BYTES:
+                yield from block.counted()
+                block = Block(longest)
+        if block.found:
+            yield from block.counted()
 
     return run
 
@@ -269,23 +293,12 @@ def phrase_counts(texts: DataFrame, least: int, longest: int = LONGEST) -> DataF
 
     Returns ``lang``, ``phrase``, ``words`` (its length) and ``a``; the empty phrase has the number of all words of a language.
     """
-    spark = texts.sparkSession
-    # Each task returns every phrase that it meets once, so as many tasks as run at a time return the least.
-    wide = texts.coalesce(spark.sparkContext.defaultParallelism)
-    likely = spark.sparkContext.broadcast(_likely(texts, least, longest))
-    candidates = wide.mapInArrow(_written_out(likely, longest), "lang string, phrase string, words int").distinct()
-    candidates = materialize(candidates.withColumn("id", F.monotonically_increasing_id()), "phrases")
+    likely = texts.sparkSession.sparkContext.broadcast(_likely(texts, least, longest))
+    counted = texts.mapInArrow(_counted(likely, longest), "lang string, phrase string, words int, a bigint")
+    counts = counted.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a"))
+    counts = materialize(counts.where(F.when(F.col("words") == 0, F.col("a") > 0).otherwise(F.col("a") >= least)), "frequent-phrases")
     likely.destroy()
-    size = candidates.agg(F.sum(F.octet_length("phrase") + F.octet_length("lang") + 2)).first()[0] or 0
-    tries, found = max(-(-size // TRIE_BYTES), 1), []
-    for number in range(tries):
-        part = candidates.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == number).select("id", "lang", "phrase").toArrow().combine_chunks()
-        keys = _key(part.column("lang"), part.column("phrase")).combine_chunks()
-        trie = spark.sparkContext.broadcast((DoubleArray(keys), part.column("id").to_numpy()))
-        found.append(materialize(wide.mapInArrow(_counted(trie), "id bigint, a bigint").groupBy("id").agg(F.sum("a").alias("a")), "phrase-counts"))
-        trie.destroy()
-    counts = reduce(DataFrame.unionByName, found)
-    return materialize(candidates.join(counts, "id").where((F.col("words") == 0) | (F.col("a") >= least)).drop("id"), "frequent-phrases")
+    return counts
 
 
 def _part(first: Column, length: Column) -> Column:

@@ -53,6 +53,21 @@ def test_equals_plain_count(spark, monkeypatch, trie_bytes):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_more_phrases_take_no_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "TRIE_BYTES", 3000)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(text, lang or "") for text, lang in texts(random.Random(9), 200)]
+    frame = spark.createDataFrame(rows, "text string, lang string").mapInArrow(seen, "text string, lang string")
+    assert collocations.phrase_counts(frame, 2).count() > 800
+    assert read.value == (collocations.LONGEST + 1) * len(rows)
+
+
 def test_empty_tables(spark):
     for rows in ([], [(None, None)]):
         assert collocations.collocations(spark.createDataFrame(rows, "text string, lang string")).collect() == []
