@@ -19,7 +19,8 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ DECODED_SCHEMA = (
     "source_file string, line_no bigint, data string, reg_ans string, cd_conta_contabil string, "
     "descricao string, vl_saldo_inicial string, vl_saldo_final string, status string"
 )
+OUTCOME_SCHEMA = "listing string, path string, member string, outcome string, data_lines bigint, kept_lines bigint"
 LINES_PER_BATCH = 50_000
 CHARACTERS_PER_BATCH = 8_000_000
 PIECE_BYTES = 1 << 20
@@ -69,23 +71,40 @@ OUTCOMES = {
 UNREADABLE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, NotImplementedError, ValueError)
 
 
-def _open_zip(content: bytes | BinaryIO) -> zipfile.ZipFile | None:
+def _arrow_schema(columns: str) -> pa.Schema:
+    types = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
+    return pa.schema([(name, types[kind]) for name, kind in map(str.split, columns.split(", "))])
+
+
+_MEMBERS, _DECODED, _OUTCOMES = map(_arrow_schema, (MEMBER_SCHEMA, DECODED_SCHEMA, OUTCOME_SCHEMA))
+
+
+def _contents(batch: pa.RecordBatch) -> Iterator[BinaryIO | None]:
+    """The archives of a batch as files that read from its own memory, as an archive may fill much of a task's."""
+    column = batch.column("content").cast(pa.large_binary())
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int64)[column.offset :] if len(column) else ()
+    for valid, begin, end in zip(column.is_valid().to_pylist(), ends, ends[1:]):
+        yield pa.BufferReader(data[begin:end] if data else b"") if valid else None
+
+
+def _open_zip(content: BinaryIO) -> zipfile.ZipFile | None:
     try:
-        return zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
+        return zipfile.ZipFile(content)
     except (zipfile.BadZipFile, OSError, ValueError):
         return None
 
 
-def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch.column("path").to_pylist(), _contents(batch)):
             zf = _open_zip(content) if content is not None else None
             if zf is None:
                 continue
             for pos, info in enumerate(zf.infolist(), start=1):
-                out.append((path, pos, info.filename))
-        yield pd.DataFrame(out, columns=["path", "position", "member"])
+                out.append({"path": path, "position": pos, "member": info.filename})
+        yield pa.RecordBatch.from_pylist(out, _MEMBERS)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
@@ -93,7 +112,7 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
     Unreadable content (corrupt bytes, a text file) yields no rows and no error.
     """
-    return archives.select("path", "content").mapInPandas(_list_members, MEMBER_SCHEMA)
+    return archives.select("path", "content").mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
 def detect_quarters(archives: DataFrame) -> DataFrame:
@@ -112,7 +131,7 @@ def _status_row(source: str, status: str) -> dict:
     return {"source_file": source, "line_no": 0, "status": status}
 
 
-def _data_member(content: bytes | BinaryIO | None) -> tuple[zipfile.ZipFile | None, str | None, str]:
+def _data_member(content: BinaryIO | None) -> tuple[zipfile.ZipFile | None, str | None, str]:
     """The archive, its first data member, and what keeps the member from being read ('ok' if nothing).
 
     The member is unpacked once in small pieces and not kept, so that damage at its end
@@ -156,7 +175,7 @@ def _field_places(header: list[str] | None) -> dict[str, int]:
     return {f: names.index(f) for f in LEDGER_FIELDS if f in names}
 
 
-def _decode_archive(path: str, content: bytes | BinaryIO | None) -> Iterator[list[dict]]:
+def _decode_archive(path: str, content: BinaryIO | None) -> Iterator[list[dict]]:
     """Yields batches of decoded lines of one archive, ending with its status row."""
     source = path.rsplit("/", 1)[-1]
     zf, member, problem = _data_member(content)
@@ -184,10 +203,10 @@ def _decode_archive(path: str, content: bytes | BinaryIO | None) -> Iterator[lis
     yield batch
 
 
-def _archive_outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _archive_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for listing, path, content in zip(batch["listing"], batch["path"], batch["content"]):
+        for listing, path, content in zip(batch.column("listing").to_pylist(), batch.column("path").to_pylist(), _contents(batch)):
             zf, member, problem = _data_member(content)
             lines = kept = 0
             if problem == OK:
@@ -199,37 +218,29 @@ def _archive_outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 problem = NO_DESCRIPTION if place is None and header is not None else OK if lines else NO_DATA_LINES
                 if place is None:
                     lines = kept = 0
-            out.append((listing, path, member, OUTCOMES[problem], lines, kept))
-        yield pd.DataFrame(out, columns=["listing", "path", "member", "outcome", "data_lines", "kept_lines"])
+            out.append(dict(zip(_OUTCOMES.names, (listing, path, member, OUTCOMES[problem], lines, kept))))
+        yield pa.RecordBatch.from_pylist(out, _OUTCOMES)
 
 
 def archive_outcomes(archives: DataFrame) -> DataFrame:
     """Per archive (listing, path, content): its data member, whether it could be read, and its lines."""
     spread = archives.select("listing", "path", "content").repartition("path")
-    schema = "listing string, path string, member string, outcome string, data_lines bigint, kept_lines bigint"
-    return spread.mapInPandas(_archive_outcomes, schema)
-
-
-_DECODED_COLUMNS = [c.split()[0] for c in DECODED_SCHEMA.split(", ")]
-
-
-def _decoded_frame(rows: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(
-        {c: pd.Series([r.get(c) for r in rows], dtype="int64" if c == "line_no" else object) for c in _DECODED_COLUMNS}
-    )
+    return spread.mapInArrow(_archive_outcomes, OUTCOME_SCHEMA)
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            yield from map(_decoded_frame, _decode_archive(path, content))
+        for path, content in zip(batch.column("path").to_pylist(), _contents(batch)):
+            for rows in _decode_archive(path, content):
+                yield pa.RecordBatch.from_pylist(rows, _DECODED)
 
 
-def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path in batch["path"]:
+        for path in batch.column("path").to_pylist():
             with open_ranges(path) as archive:
-                yield from map(_decoded_frame, _decode_archive(path, archive))
+                for rows in _decode_archive(path, archive):
+                    yield pa.RecordBatch.from_pylist(rows, _DECODED)
 
 
 def decode_archives(archives: DataFrame) -> DataFrame:
@@ -241,7 +252,7 @@ def decode_archives(archives: DataFrame) -> DataFrame:
     table stored in a few files is still decoded in parallel.
     """
     spread = archives.select("path", "content").repartition("path")
-    return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return spread.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def decode_archive_files(files: DataFrame) -> DataFrame:
@@ -252,7 +263,7 @@ def decode_archive_files(files: DataFrame) -> DataFrame:
     A file system that fails ends the task, to be tried again; it never counts as a damaged archive.
     Files without a byte are skipped, as in all of Spark's file scans.
     """
-    return files.select("path").mapInPandas(_decode_files, DECODED_SCHEMA)
+    return files.select("path").mapInArrow(_decode_files, DECODED_SCHEMA)
 
 
 def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
 
-from balancete.sources.archives import archive_status, decode_archives, ingested_lines, scan_archive_files
+from balancete.sources.archives import _contents, archive_status, decode_archives, ingested_lines, scan_archive_files
 from balancete.storage import StorageError, filesystem_of, open_ranges
 from balancete.streaming.filings import read_ingested, stream_ingest_archives
 
@@ -84,3 +85,12 @@ def test_paths_as_spark_writes_them(tmp_path):
         assert filesystem.get_file_info(place).size == 10
         with open_ranges(path) as file:
             assert file.seek(-3, 2) == 7 and file.read() == b"789" and file.read() == b""
+
+
+def test_archives_are_read_where_they_lie_in_memory():
+    batch = pa.record_batch({"content": pa.array([b"first", None, b"", b"the last"], pa.binary())})
+    files = list(_contents(batch[1:]))
+    assert files[0] is None and files[1].read() == b""
+    part, whole = files[2].read_buffer(), batch.column("content").buffers()[2]
+    assert part.to_pybytes() == b"the last"
+    assert part.address == whole.address + len(b"first")
