@@ -8,8 +8,8 @@ For several hash functions, a Cartesian tree over a stretch splits it at its lea
 to the length of a passage. Each node is a compact window: all passages inside it that hold its least shingle have
 that shingle as their signature. Common shingles rank last, so that a notice in very many texts gives a signature only where nothing
 rarer is near. The least shingle on either side of the node's own completes the key, and texts with passages in
-common meet by it. Every text of a key is compared with the key's first text; where this leaves
-texts apart, with the first of these, and so on. No step pairs all texts of a key.
+common meet by it. Every text of a key is compared with the key's first text, which joins nearly all that belong
+together. Where a key's texts are still in several parts, each is compared with all of the other parts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.llm.frequent_hashes import frequent_hashes, is_set
 from balancete.llm.words import ALPHANUMERIC, mixed, runs, slices, split_words, within
 from balancete.operators.components import components
 from balancete.sources.tables import read_table
@@ -39,12 +40,10 @@ SIDE = PASSAGE // 2 - 1
 HASH_FUNCTIONS = 3
 #: How often a shingle counts as common.
 COMMON = 32
-#: First texts with which those of a key are compared in turn.
-ROUNDS = 3
-#: Bits that tell which shingles repeat. If too many do, more stretches are looked at, never fewer.
-BITS = 1 << 27
 #: Shingles whose trees are built at once, and the longest stretch of one tree; longer ones overlap by a passage.
 BLOCK = 1 << 17
+#: Pairs of passages compared at once.
+COMPARED = 512
 NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -57,31 +56,16 @@ def _counted(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(1)) == 0
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for rows in slices(batch.column("text")):
             hashes, _ = _shingles(batch.column("text")[rows])
-            found, counts = np.unique(hashes[_counted(hashes)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int32))], ["hash", "n"])
+            yield hashes[_counted(hashes)]
 
 
-def repeated_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def repeated_shingles(texts: DataFrame) -> list[np.ndarray]:
     """Bits for the counted shingles that occur twice or more, and for the common ones."""
-    counts = texts.mapInArrow(_sampled, "hash bigint, n int").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
-    # The lowest bit is the same for all of them.
-    place = F.shiftright("hash", 1).bitwiseAND(BITS - 1)
-    bit = F.expr("shiftleft(1L, CAST(shiftright(hash, 1) & 63 AS int))")
-    words = counts.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("twice"), F.bit_or(F.when(F.col("n") >= COMMON, bit).otherwise(0)).alias("common"))
-    found = words.toArrow()  # at most BITS / 64 rows
-    bits = np.zeros((2, BITS >> 6), dtype=np.uint64)
-    for own, name in zip(bits, ("twice", "common"), strict=True):
-        own[found.column("word").to_numpy()] = found.column(name).to_numpy().view(np.uint64)
-    return bits[0], bits[1]
-
-
-def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = hashes >> np.uint64(1) & np.uint64(BITS - 1)
-    return (bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return frequent_hashes(texts.select("text"), _counted_shingles, (2, COMMON))
 
 
 def stretches(lone: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,13 +133,13 @@ def _keyed(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             for rows in slices(batch.column("text")):
                 hashes, first = _shingles(batch.column("text")[rows])
                 counted = _counted(hashes)
-                repeated = counted & _is_set(twice, hashes)
+                repeated = counted & is_set(twice, hashes)
                 begin, end = stretches(counted & ~repeated, first)
                 if not len(begin):
                     continue
                 owner = np.searchsorted(first, begin, side="right") - 1
                 names = batch.column("name").to_numpy()[rows][owner]
-                rank = _is_set(common, hashes).astype(np.uint64) << np.uint64(63)
+                rank = is_set(common, hashes).astype(np.uint64) << np.uint64(63)
                 block = np.cumsum(end - begin) // BLOCK
                 for number in np.unique(block):
                     own = np.flatnonzero(block == number)
@@ -188,18 +172,33 @@ def _keyed(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return find
 
 
-def is_near_duplicate(one: np.ndarray, two: np.ndarray) -> bool:
-    """Whether ``one`` has a passage whose shingles are similar enough to those of ``two``."""
-    held = np.concatenate(([0], np.cumsum(np.isin(one, two))))
-    common = (held[PASSAGE:] - held[:-PASSAGE]).max(initial=0)
-    return bool(common >= SIMILARITY * (2 * PASSAGE - common))
+def near_duplicates(ones: pa.ListArray, twos: pa.ListArray) -> np.ndarray:
+    """For each pair of shingle lists, whether the first has a passage that is similar enough to the second's shingles."""
+    out = np.zeros(len(ones), dtype=bool)
+    for low in range(0, len(ones), COMPARED):
+        (one, has_one), (two, has_two) = (_padded(side.slice(low, COMPARED)) for side in (ones, twos))
+        found = np.zeros(one.shape, dtype=bool)
+        for place in range(two.shape[1]):
+            found |= (one == two[:, place, None]) & has_two[:, place, None]
+        held = np.cumsum(np.pad(found & has_one, ((0, 0), (1, max(PASSAGE - one.shape[1], 0)))), axis=1, dtype=np.int32)
+        common = (held[:, PASSAGE:] - held[:, :-PASSAGE]).max(axis=1)
+        out[low : low + COMPARED] = common >= SIMILARITY * (2 * PASSAGE - common)
+    return out
+
+
+def _padded(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Lists as rows of one array, and which of its places they fill."""
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    filled = np.arange(sizes.max(initial=1)) < sizes[:, None]
+    values = np.zeros(filled.shape, dtype=np.int32)
+    values[filled] = lists.flatten().to_numpy()
+    return values, filled
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = [[x.values.to_numpy() for x in batch.column(side)] for side in ("one", "two")]
-        same = [is_near_duplicate(one, two) for one, two in zip(*sides, strict=True)]
-        yield batch.select(["name", "other"]).filter(pa.array(same, pa.bool_()))
+        same = near_duplicates(batch.column("one"), batch.column("two"))
+        yield batch.select(["name", "other"]).filter(pa.array(same))
 
 
 def _around(found: DataFrame, places: DataFrame) -> DataFrame:
@@ -230,21 +229,28 @@ def _with_first(keyed: DataFrame) -> DataFrame:
 
 
 def _joined(found: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Links between the texts of a key and its first one, for all keys."""
-    pairs = materialize(_with_first(keyed), "passage-meetings")
+    """Links between the texts of a key and its first one, for all keys, looked for at the first place where both meet."""
+    pairs = _with_first(keyed)
     both = F.min(F.struct("at", "other_at")).alias("both")
-    links = _links(found, pairs.groupBy("name", "other").agg(both).select("name", "other", "both.*"))
-    # Where the first place has no passage in common, all others are looked at, one in each half of a passage.
-    rest = pairs.join(links, ["name", "other"], "left_anti").groupBy("name", "other", "at.begin", F.floor(F.col("at.place") / SIDE)).agg(both)
-    return links.unionByName(_links(found, rest.select("name", "other", "both.*")))
+    return _links(found, pairs.groupBy("name", "other").agg(both).select("name", "other", "both.*"))
+
 
+def _rest(found: DataFrame, keyed: DataFrame, links: DataFrame) -> DataFrame:
+    """Links between all texts of a key that ``links`` doesn't join.
 
-def _apart(keyed: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of the keys whose texts ``links`` doesn't join, but for those joined to the key's first text."""
+    Texts of one part with the same words around the key's place count once, as they have the same links.
+    """
     parts = components(links).select(F.col("node").alias("name"), F.col("component").alias("part"))
     parted = keyed.join(parts, "name", "left").withColumn("part", F.coalesce("part", "name"))
-    first = materialize(parted.groupBy("key").agg(F.min_by("part", "name").alias("joined"), F.min("part").alias("least"), F.max("part").alias("most")).where("least < most"), "passage-split")
-    return materialize(parted.join(first.select("key", "joined"), "key").where("part != joined").select(keyed.columns), "passage-apart")
+    split = materialize(parted.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("key"), "passage-split")
+    apart = materialize(parted.join(split, "key").select("key", "part", "name", "at.*"), "passage-apart")
+    around = _around(found, apart.select("name", "begin", "place"))
+    texts = apart.join(around, ["name", "begin", "place"]).groupBy("key", "part", F.xxhash64("around")).agg(F.min_by(F.struct("name", "around"), "name").alias("text"))
+    texts = materialize(texts.select("key", "part", "text.*"), "passage-rest")
+    one = texts.select("key", "part", "name", F.col("around").alias("one"))
+    two = texts.select("key", F.col("part").alias("other_part"), F.col("name").alias("other"), F.col("around").alias("two"))
+    pairs = one.join(two, "key").where("part != other_part AND name > other").select("name", "other", "one", "two")
+    return pairs.mapInArrow(_verified, "name bigint, other bigint").distinct()
 
 
 def passage_links(texts: DataFrame) -> DataFrame:
@@ -254,11 +260,8 @@ def passage_links(texts: DataFrame) -> DataFrame:
     found = materialize(texts.mapInArrow(_keyed(shared), schema), "passage-windows")
     windows = found.select("name", "begin", F.inline(F.arrays_zip("keys", "places")))
     keyed = windows.select(F.col("keys").alias("key"), "name", F.struct("begin", F.col("places").alias("place")).alias("at"))
-    links = materialize(_joined(found, keyed), "passage-links")
-    for _ in range(ROUNDS - 1):
-        keyed = _apart(keyed, links)
-        links = materialize(links.unionByName(_joined(found, keyed)).distinct(), "passage-links")
-    return links
+    links = _joined(found, keyed)
+    return links.unionByName(_rest(found, keyed, links)).distinct()
 
 
 def passage_classes(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

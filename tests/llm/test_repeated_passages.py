@@ -54,6 +54,19 @@ def test_texts_apart_from_the_first_of_a_key(spark):
     assert classes(spark, texts) == expected
 
 
+def test_many_texts_hold_a_part_of_the_passage(spark):
+    """Whatever key the two whole texts meet by, ten others or more have it too, with too little in common to be linked."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    expected, texts = [], []
+    for _ in range(10):
+        passage, start = words(50), len(texts)
+        texts += [words(60) + passage[at : at + 38] + words(60) for at in (0, 4, 8, 12) for _ in range(7)]
+        texts += [words(60) + passage + words(60) for _ in range(2)]
+        expected += [*range(start, start + 28), start + 28, start + 28]
+    assert classes(spark, texts) == expected
+
+
 @pytest.mark.parametrize("edit", ["changed", "added", "missing"])
 def test_nearly_every_short_passage_with_one_edit(spark, edit):
     rng = random.Random(3)
