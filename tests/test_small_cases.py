@@ -225,3 +225,13 @@ def test_single_quarters_by_state(spark):
     got = {(r.uf, r.data_trimestre.month): (r.quarter_expense, r.carriers, r.carriers_unknown) for r in analytics.carrier_quarter_expense_by_state(facts, dim).collect()}
     assert got["SP", 4] == (Decimal("450.00"), 2, 0) and got["SP", 7] == (Decimal("350.00"), 2, 0)
     assert got["RJ", 7] == (None, 0, 1)
+
+
+def test_parents_meet_their_leaves_in_one_aggregation(spark):
+    day = dt.date(2024, 3, 31)
+    rows = [("1", day, "41", 5), ("1", day, "41", 1), ("1", day, "411100001", 4), ("1", day, "419900001", 3), ("1", day, "42", 2), (None, day, "41", 9), (None, day, "411100001", 9)]
+    facts = spark.createDataFrame([(*row[:3], Decimal(row[3])) for row in rows], "reg_ans string, data_trimestre date, conta_contabil string, vl_saldo_final decimal(18,2)")
+    got = analytics.hierarchy_reconciliation(facts)
+    assert {(r.reg_ans, r.conta_contabil, int(r.parent_total), int(r.leaf_total), int(r.difference)) for r in got.collect()} == {("1", "41", 6, 7, -1), ("1", "42", 2, 0, 2), (None, "41", 9, 0, 9)}
+    # A join would hold sorted copies of both sides in each task.
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
