@@ -21,13 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from balancete.llm.frequent_hashes import BITS, frequent_hashes, is_set
 from balancete.llm.words import byte_class, mixed, slices, split_words, within
 from balancete.sources.tables import read_table
 from balancete.workspace import materialize
 
 LONGEST = 4
-#: Bits that tell which phrases may be frequent. More than one frequent phrase in ten bits makes more candidates, never fewer.
-BITS = 1 << 27
 #: Bytes of the phrases in one trie, and of the texts that it counts. Either ends a block; the next one has its own trie.
 TRIE_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
@@ -75,11 +74,6 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
             yield Pieces(words.data, words.starts, words.ends, words.hashes, room, np.repeat(codes[rows], words.counts), langs)
 
 
-def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = hashes & np.uint64(BITS - 1)
-    return (bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def phrases(own: Pieces, likely: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``longest``, where phrases begin whose parts may all be frequent, and the phrases' hashes."""
     seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in own.langs], dtype=np.uint64)
@@ -88,37 +82,31 @@ def phrases(own: Pieces, likely: np.ndarray, longest: int) -> Iterator[tuple[np.
     yield at, hashes
     for length in range(2, longest + 1):
         frequent = np.zeros(len(own.starts) + 1, dtype=bool)
-        frequent[at] = _is_set(likely, hashes)
+        frequent[at] = is_set(likely, hashes)
         going = frequent[at] & frequent[at + 1] & (own.room[at] >= length)
         at = at[going]
         hashes = mixed(hashes[going] * _STEP + own.hashes[at + length - 1])
         yield at, hashes
 
 
-def _hashed(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often each phrase of ``length`` words occurs, by its hash."""
+def _hashed(shared: Broadcast, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
+    """Hashes of all phrases of ``length`` words."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for own in pieces(batches):
             *_, (_, hashes) = phrases(own, shared.value, length)
-            found, counts = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
+            yield hashes
 
     return run
 
 
 def _likely(texts: DataFrame, least: int, longest: int) -> np.ndarray:
     """A bit for the hash of every phrase that occurs ``least`` times, and by chance for a few others."""
-    bits = np.zeros(BITS >> 6, dtype=np.uint64)
+    bits = np.zeros(BITS >> 3, dtype=np.uint8)
     for length in range(1, longest + 1):
         shared = texts.sparkSession.sparkContext.broadcast(bits.copy())
-        counted = texts.mapInArrow(_hashed(shared, length), "hash bigint, n bigint")
-        frequent = counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        place = F.col("hash").bitwiseAND(BITS - 1)
-        # At most BITS / 64 rows, whatever the texts hold.
-        words = frequent.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(hash & 63 AS int)))").alias("bits")).toArrow()
+        bits |= frequent_hashes(texts, _hashed(shared, length), (least,))[0]
         shared.destroy()
-        bits[words.column("word").to_numpy()] |= words.column("bits").to_numpy().view(np.uint64)
     return bits
 
 
@@ -244,7 +232,7 @@ class Block:
     def add(self, own: Pieces, likely: np.ndarray) -> None:
         own = own.spaced()
         for length, (at, hashes) in enumerate(phrases(own, likely, len(self.known)), 1):
-            frequent = _is_set(likely, hashes)
+            frequent = is_set(likely, hashes)
             at, hashes = at[frequent], hashes[frequent]
             if length == 1:
                 self.places.append((own.data, own.starts[at].astype(np.int32), own.lang[at], own.langs))
