@@ -1,30 +1,32 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor language model.
 
-The model has three kinds of restaurants, each of which asks the next for what its new tables
+The model has four kinds of restaurants, each of which asks the next for what its new tables
 serve. The first serves stretches of words; a stretch ends with a word that marks an end by
-its hash, about every sixteenth, or with the text. The second serves words. The third kind spells
+its hash, about every sixteenth, or with the text. The second kind serves the words that follow a word, with one restaurant
+for each preceding word; all of them share their parent, the third, which serves words without context. The fourth kind spells
 words: one restaurant for each context of up to three letters, each of which shares its parent, the
-restaurant after one letter fewer. So repeated passages and known words weigh by their
+restaurant after one letter fewer. So repeated passages, pairs of words and known words weigh by their
 counts, and unknown words by their spelling. Each stretch sits at one table; seats of words and
-letters are sampled by Gibbs sweeps, and probabilities averaged over samples. All seats follow from counts over the
-whole corpus and from hashes, so scores do not depend on how the input is partitioned.
+letters are sampled by Gibbs sweeps, and probabilities of words without context and letters averaged over samples. All seats follow from
+counts over the whole corpus and from hashes, so scores do not depend on how the input is partitioned.
 
-The corpus is read once. Each task turns its documents into chunks: numbers into lists of the
-chunk's different words and stretches. Counting and looking up work on these lists, where each
-occurs once per chunk however common it is. These counts stay in Spark at any size; the spelling
-model has at most ``CONTEXTS * 256`` cells and is the only thing broadcast.
+The corpus is read once. Each task turns its documents into chunks: numbers into a list of the
+chunk's different words. Pairs of words and stretches are counted by hash: each chunk sends its own as sorted, compressed lists, a range of
+hashes meets in one group, and the chunk gets back the counts over the corpus in the same order. Counts stay in Spark at any size;
+the spelling model has at most ``CONTEXTS * 256`` cells and is the only thing broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.llm.words import NOT_BLANK, mixed, slices, split_words, within
@@ -42,25 +44,32 @@ END = np.uint64(0)  # stands for the end of a text, spelt as the empty word; the
 
 #: A word ends a stretch if its hash is a multiple of this.
 STRETCH = np.uint64(16)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
-#: Documents of a chunk, their tokens and stretches as numbers into its lists, and these lists. Counts are
+#: Bits of the hash of a pair of words, a stretch or a word that are its key.
+KEY_BITS = 48
+#: Groups that count pairs, then those for stretches, then those for words, each a range of keys.
+PAIR_RANGES, STRETCH_RANGES, WORD_RANGES = 1 << 10, 1 << 6, 1 << 6
+
+#: Documents of a chunk, their tokens as numbers into its list of words, and this list. Counts are
 #: over training documents.
-CHUNK = (
-    "chunk bigint, ids array<bigint>, lengths array<bigint>, tokens binary, stretches binary, stretch_lengths binary, "
-    "words array<binary>, counts array<bigint>, stretch_hashes array<bigint>, stretch_counts array<bigint>"
-)
+CHUNK = "chunk bigint, ids array<bigint>, lengths array<bigint>, training array<boolean>, tokens binary, words array<binary>, counts array<bigint>"
+#: One chunk's keys of one range, and what comes back for them. The last four are over all keys of the range, and stand in one of its rows.
+KEYS = "chunk bigint, range int, steps binary, counts binary"
+TOTALS = "chunk bigint, range int, totals binary, customers bigint, tables bigint, once bigint, twice bigint"
+TABLES = "word binary, count bigint, customers bigint, opened bigint"
 SCORES = "id bigint, n_tokens bigint, n_known bigint, log_counts double, score double"
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32 in compressed form, all their low bytes first."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def packed(numbers: np.ndarray, width: int = 4) -> bytes:
+    """Numbers of at most ``width`` bytes in compressed form, all their low bytes first."""
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def unpacked(data: bytes) -> np.ndarray:
+def unpacked(data: bytes, width: int = 4) -> np.ndarray:
     planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view("<u4")[:, 0].astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T).view(f"<u{width}")[:, 0].astype(np.int64)
 
 
 class _Chunk:
@@ -102,14 +111,6 @@ class _Chunk:
         # The end of each text is a token, the first of the chunk's words.
         tokens = np.zeros(self.tokens + len(lengths), dtype=np.int32)
         tokens[np.arange(self.tokens) + np.repeat(np.arange(len(lengths)), lengths)] = merged[np.concatenate(self.slots)]
-        spoken = hashes[tokens]
-        ends = np.flatnonzero(spoken % STRETCH == 0) + 1
-        starts = np.concatenate(([0], ends[:-1]))
-        sizes = ends - starts
-        ordered = mixed(spoken + within(sizes).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        stretches, slots = np.unique(np.add.reduceat(ordered, starts), return_inverse=True)
-        training = np.concatenate(self.training)[np.searchsorted(np.cumsum(lengths + 1), starts, side="right")]
-        learnt = np.bincount(slots, training, minlength=len(stretches)).astype(np.int64)
         # Common words get small numbers, which take less room.
         common = np.argsort(-np.bincount(tokens, minlength=len(hashes)), kind="stable")
         rank = np.argsort(common)
@@ -117,13 +118,10 @@ class _Chunk:
             "chunk": number,
             "ids": pa.concat_arrays(self.ids),
             "lengths": lengths,
+            "training": np.concatenate(self.training),
             "tokens": packed(rank[tokens]),
-            "stretches": packed(slots),
-            "stretch_lengths": packed(sizes),
             "words": pa.concat_arrays(self.words).take(pa.array(at[common])),
             "counts": counts[common],
-            "stretch_hashes": stretches.view(np.int64),
-            "stretch_counts": learnt,
         }
         return pa.RecordBatch.from_arrays([_single(value) for value in columns.values()], list(columns))
 
@@ -151,6 +149,120 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk.row(number)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash for each of a chunk's words; the end of a text has ``END``."""
+    found = split_words(words, NOT_BLANK, lower=False)
+    hashes = np.full(len(words), END)
+    hashes[found.counts > 0] = found.hashes
+    return hashes
+
+
+def distinct(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different ``values`` of so many bits, ascending, and the number of each value among them."""
+    beside = len(values).bit_length()
+    if bits + beside > 64:
+        return np.unique(values, return_inverse=True)
+    # Numbers that hold their own places sort several times faster than places by number.
+    both = np.sort(values << np.uint64(beside) | np.arange(len(values), dtype=np.uint64))
+    places = (both & np.uint64((1 << beside) - 1)).astype(np.int64)
+    both >>= np.uint64(beside)
+    new = np.append(True, both[1:] != both[:-1])
+    slots = np.zeros(len(values), dtype=np.int32)
+    slots[places] = np.cumsum(new, dtype=np.int32) - 1
+    return both[new], slots
+
+
+def by_key(keys: np.ndarray) -> np.ndarray:
+    """The order of keys by those of their high bits that fit into 64 beside a place; nearly always all that matter."""
+    beside = len(keys).bit_length()
+    spare = np.uint64(max(KEY_BITS + beside - 64, 0))
+    both = np.sort(keys >> spare << np.uint64(beside) | np.arange(len(keys), dtype=np.uint64))
+    return (both & np.uint64((1 << beside) - 1)).astype(np.int64)
+
+
+class Spoken:
+    """A chunk's tokens, and the keys of its different pairs of words, stretches and words."""
+
+    def __init__(self, row: pa.RecordBatch):
+        lengths, words = (row.column(name).flatten() for name in ("lengths", "words"))
+        self.lengths = lengths.to_numpy() + 1
+        self.tokens = unpacked(row.column("tokens")[0].as_py())
+        hashes = word_hashes(words)
+        ordered = hashes[self.tokens]
+        ends = np.flatnonzero(ordered % STRETCH == 0) + 1
+        self.starts = np.concatenate(([0], ends[:-1]))
+        ordered = mixed(ordered + within(ends - self.starts).astype(np.uint64) * _STEP)
+        stretches, self.stretch = np.unique(np.add.reduceat(ordered, self.starts) >> np.uint64(64 - KEY_BITS), return_inverse=True)
+        del ordered
+        # The first word of a text follows the end of the text before, and that of the chunk its last end.
+        bits = len(words).bit_length()
+        pairs, self.pair = distinct((np.roll(self.tokens, 1) << bits | self.tokens).astype(np.uint64), 2 * bits)
+        self.context, self.word = (pairs >> np.uint64(bits)).astype(np.int64), (pairs & np.uint64((1 << bits) - 1)).astype(np.int64)
+        self.pairs = mixed(hashes[self.context] * _STEP + hashes[self.word]) >> np.uint64(64 - KEY_BITS)
+        self.sides = self.pairs, stretches, hashes >> np.uint64(64 - KEY_BITS)
+
+    def keys(self, training: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Ranges of keys with the steps between these and their counts in ``training`` documents: pairs, stretches, then words."""
+        learnt = np.repeat(training, self.lengths)
+        together, copied = (np.bincount(slots, own).astype(np.int64) for slots, own in ((self.pair, learnt), (self.stretch, learnt[self.starts])))
+        first = 0
+        for keys, own, ranges in zip(self.sides, (together, copied, counts), (PAIR_RANGES, STRETCH_RANGES, WORD_RANGES), strict=True):
+            order = by_key(keys)
+            keys, own = keys[order], own[order]
+            lows = np.arange(ranges + 1, dtype=np.uint64) * np.uint64((1 << KEY_BITS) // ranges)
+            cuts = np.searchsorted(keys, lows)
+            for number in np.flatnonzero(np.diff(cuts)).tolist():
+                held = slice(cuts[number], cuts[number + 1])
+                yield first + number, np.diff(keys[held], prepend=lows[number]), own[held]
+            first += ranges
+
+    def counted(self, found: pa.Table) -> Counted:
+        """What came back for this chunk's keys."""
+        answers = np.concatenate([unpacked(x, 8) for x in found.sort_by("range").column("totals").to_pylist()])
+        totals = []
+        for keys, own in zip(self.sides, np.split(answers, np.cumsum([len(keys) for keys in self.sides[:-1]])), strict=True):
+            totals.append(np.zeros(len(keys), dtype=np.int64))
+            totals[-1][by_key(keys)] = own
+        together, copied, alone = totals
+        return Counted(together >> 1, together & 1, copied >> 1, alone >> 1)
+
+
+@dataclass
+class Counted:
+    """Counts over the corpus of a chunk's pairs, stretches and words, and which pairs the chunk stands for."""
+
+    pairs: np.ndarray
+    stands: np.ndarray
+    stretches: np.ndarray
+    words: np.ndarray
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for place in range(len(batch)):
+            row = batch.slice(place, 1)
+            training, own = (row.column(name).flatten().to_numpy(zero_copy_only=False) for name in ("training", "counts"))
+            found = Spoken(row).keys(training, own)
+            ranges, steps, counts = zip(*((number, packed(x, 8), packed(y)) for number, x, y in found), strict=True)
+            columns = pa.array([row.column("chunk")[0].as_py()] * len(ranges)), pa.array(ranges, pa.int32()), pa.array(steps), pa.array(counts)
+            yield pa.RecordBatch.from_arrays(list(columns), ["chunk", "range", "steps", "counts"])
+
+
+def _added(group: pa.Table) -> pa.Table:
+    """Twice each key's count over all chunks, and one more in the chunk that stands for the key."""
+    keys = [np.cumsum(unpacked(x, 8)) for x in group.column("steps").to_pylist()]
+    cuts = np.cumsum([0, *map(len, keys)])
+    own = np.concatenate([unpacked(x) for x in group.column("counts").to_pylist()])
+    found, first, slots = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    counts = np.bincount(slots, own, minlength=len(found)).astype(np.int64)
+    answers = 2 * counts[slots]
+    answers[first] += 1
+    sums = np.zeros((4, len(keys)), dtype=np.int64)
+    sums[:, 0] = counts.sum(), (counts > 0).sum(), (counts == 1).sum(), (counts == 2).sum()
+    totals = pa.array([packed(answers[a:b], 8) for a, b in pairwise(cuts)], pa.binary())
+    return pa.table([group.column("chunk"), group.column("range"), totals, *map(pa.array, sums)], names=["chunk", "range", "totals", "customers", "tables", "once", "twice"])
+
+
 def seat(draw: Callable[[np.ndarray, int], np.ndarray], customers: np.ndarray, fresh: np.ndarray, discount: float) -> np.ndarray:
     """Tables that the customers of each dish open, seated one after the other.
 
@@ -266,64 +378,85 @@ def _letter_counts(vocabulary: DataFrame, tables: Column) -> tuple[np.ndarray, n
     return found.column("cell").to_numpy(), found.column("count").to_numpy()
 
 
-def _probabilities(vocabulary: DataFrame, spelling: np.ndarray, discount: float, tokens: int, tables: float) -> DataFrame:
-    """``vocabulary`` with ``tables`` (a sample) and ``score``, the log10 probability averaged over samples."""
+def _probabilities(vocabulary: DataFrame, spelling: np.ndarray, discount: float, customers: int, tables: float) -> DataFrame:
+    """``vocabulary`` with ``tables`` (a sample) and ``score``, the log10 probability without context averaged over samples."""
     shared = vocabulary.sparkSession.sparkContext.broadcast(spelling)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells, first = spelt(batch.column("word"))
             log_base = np.add.reduceat(shared.value.ravel()[cells].astype(np.float64), first) if len(first) else np.zeros(0)
-            customers = batch.column("count").to_numpy().astype(np.float64)
+            seated = batch.column("customers").to_numpy().astype(np.float64)
             hashes = batch.column("hash").to_numpy().view(np.uint64)
             weight = CONCENTRATION + discount * tables
-            samples = [seat(hashed_draws(hashes, k), customers, weight * 10.0**log_base, discount) for k in range(SAMPLES)]
-            known = np.maximum(customers - discount * np.mean(samples, axis=0), 0)
-            unknown = np.log10(weight) + log_base  # in logarithms, as a long word's probability may underflow
-            log = np.where(known > 0, np.log10(np.maximum(known + weight * 10.0**log_base, 1e-300)), unknown) - np.log10(CONCENTRATION + tokens)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("hash"), batch.column("word"), batch.column("count"), pa.array(samples[-1]), pa.array(log)],
-                ["hash", "word", "count", "tables", "score"],
-            )
+            samples = [seat(hashed_draws(hashes, k), seated, weight * 10.0**log_base, discount) for k in range(SAMPLES)]
+            log = _log_sum(seated - discount * np.mean(samples, axis=0), weight, log_base) - np.log10(CONCENTRATION + customers)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(samples[-1]), pa.array(log)], [*batch.schema.names, "tables", "score"])
 
-    return vocabulary.select(F.xxhash64("word").alias("hash"), "word", "count").mapInArrow(score, "hash bigint, word binary, count bigint, tables double, score double")
+    return vocabulary.select(F.xxhash64("word").alias("hash"), "*").mapInArrow(score, f"hash bigint, {TABLES}, tables double, score double")
+
+
+def _log_sum(known: np.ndarray, weight: np.ndarray | float, log_parent: np.ndarray) -> np.ndarray:
+    """log10 of ``known`` plus ``weight`` times the parent's probability, which may underflow if nothing is known."""
+    return np.where(known > 0, np.log10(np.maximum(known + weight * 10.0**log_parent, 1e-300)), np.log10(weight) + log_parent)
 
 
 @dataclass
-class Stretches:
-    """What the restaurant of stretches holds in all: customers, tables and its discount."""
+class Seats:
+    """What all restaurants of one kind hold: customers, tables (one for each dish at least) and their discount."""
 
     customers: int
     tables: int
     discount: float
 
-    def score(self, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """log10 probability of stretches, given that of their words."""
-        weight = CONCENTRATION + self.discount * self.tables
-        known = counts - self.discount * np.minimum(counts, 1)
-        log = np.where(known > 0, np.log10(np.maximum(known + weight * 10.0**words, 1e-300)), np.log10(weight) + words)
-        return log - np.log10(CONCENTRATION + self.customers)
+
+def _seats(rows: DataFrame, *sums: Column) -> Seats:
+    """Seats from the sums of customers, of dishes, and of those with one and two customers."""
+    customers, dishes, once, twice = (x or 0 for x in rows.agg(*sums).first())
+    return Seats(customers, dishes, discount_of(once, twice))
+
+
+def pair_tables(spoken: Spoken, counted: Counted, pairs: Seats) -> np.ndarray:
+    """Tables of each pair's second word in the restaurant of its first, after a sweep that begins with a table for every customer."""
+    fresh = (CONCENTRATION + pairs.discount * counted.words[spoken.context]) * (counted.words[spoken.word] / max(pairs.customers, 1))
+    return seat(hashed_draws(spoken.pairs, 0), counted.pairs, fresh, pairs.discount)
+
+
+def _pair_seater(pairs: Seats) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For each word of a chunk the tables that serve it after any word, and those that serve any word after it."""
+
+    def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        row = chunk.to_batches()[0]
+        spoken = Spoken(row)
+        counted = spoken.counted(found)
+        tables = pair_tables(spoken, counted, pairs) * counted.stands
+        listed, counts = (row.column(name).flatten() for name in ("words", "counts"))
+        customers, opened = (np.bincount(side, tables, minlength=len(listed)).astype(np.int64) for side in (spoken.word, spoken.context))
+        return pa.table([listed, counts, pa.array(customers), pa.array(opened)], names=["word", "count", "customers", "opened"])
+
+    return run
 
 
-def _chunk_scorer(totals: Stretches) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _chunk_scorer(pairs: Seats, stretches: Seats) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
         row = chunk.to_batches()[0]
-        ids, lengths, own = (row.column(name).flatten() for name in ("ids", "lengths", "stretch_counts"))
-        tokens, stretches, sizes = (unpacked(row.column(name)[0].as_py()) for name in ("tokens", "stretches", "stretch_lengths"))
-        slots, counts, values = (found.column(name).to_numpy() for name in ("slot", "count", "value"))
-        words = slots >= 0
-        count, word_score = np.zeros((2, int(words.sum())))
-        count[slots[words]], word_score[slots[words]] = counts[words], values[words]
-        # A stretch that no other chunk has comes with the chunk's own count.
-        learnt = own.to_numpy().astype(np.float64)
-        learnt[-1 - slots[~words]] = counts[~words]
-        starts = np.cumsum(sizes) - sizes
-        stretch_scores = totals.score(learnt[stretches], np.add.reduceat(word_score[tokens], starts))
-        n_tokens = lengths.to_numpy() + 1
-        first = np.cumsum(n_tokens) - n_tokens
-        known, log_counts = (np.add.reduceat(own[tokens], first) for own in ((count > 0).astype(np.int64), np.log10(count + 1)))
-        scores = np.add.reduceat(stretch_scores, np.searchsorted(starts, first))
-        return pa.table([ids, *map(pa.array, (n_tokens, known, log_counts, scores))], names=["id", "n_tokens", "n_known", "log_counts", "score"])
+        spoken, sent = Spoken(row), pc.is_valid(found.column("totals"))
+        counted, words = spoken.counted(found.filter(sent)), found.filter(pc.invert(sent))
+        slots = words.column("range").to_numpy()
+        counts, opened, alone = np.zeros((3, len(slots)))
+        for own, name in ((counts, "count"), (opened, "opened"), (alone, "value")):
+            own[slots] = words.column(name).to_numpy()
+        known = counted.pairs - pairs.discount * pair_tables(spoken, counted, pairs)
+        weight = CONCENTRATION + pairs.discount * opened[spoken.context]
+        after = _log_sum(known, weight, alone[spoken.word]) - np.log10(CONCENTRATION + counts[spoken.context])
+        spelt_out = np.add.reduceat(after[spoken.pair], spoken.starts)
+        known, weight = counted.stretches - stretches.discount * np.minimum(counted.stretches, 1), CONCENTRATION + stretches.discount * stretches.tables
+        stretch_scores = _log_sum(known[spoken.stretch], weight, spelt_out) - np.log10(CONCENTRATION + stretches.customers)
+        first = np.cumsum(spoken.lengths) - spoken.lengths
+        n_known, log_counts = (np.add.reduceat(own[spoken.tokens], first) for own in ((counts > 0).astype(np.int64), np.log10(counts + 1)))
+        scores = np.add.reduceat(stretch_scores, np.searchsorted(spoken.starts, first))
+        columns = row.column("ids").flatten(), *map(pa.array, (spoken.lengths, n_known, log_counts, scores))
+        return pa.table(list(columns), names=["id", "n_tokens", "n_known", "log_counts", "score"])
 
     return score
 
@@ -338,34 +471,31 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     chunks = materialize(rows.mapInArrow(_chunks, CHUNK), "word-chunks")
-    listed = chunks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-    vocabulary = materialize(listed.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    known = vocabulary.where("count > 0")
-    once, twice = (F.count_if(F.col("count") == n) for n in (1, 2))
-    tokens, different, once, twice = (x or 0 for x in known.agg(F.sum("count"), F.count("*"), once, twice).first())
-    discount = discount_of(once, twice)
+    keys = chunks.select("chunk", "lengths", "training", "tokens", "words", "counts").mapInArrow(_keys, KEYS)
+    totals = materialize(keys.groupBy("range").applyInArrow(_added, TOTALS), "phrase-totals")
+    sums = [F.sum(name) for name in ("customers", "tables", "once", "twice")]
+    pairs, stretches = (_seats(totals.where(f"range >= {a} AND range < {b}"), *sums) for a, b in ((0, PAIR_RANGES), (PAIR_RANGES, PAIR_RANGES + STRETCH_RANGES)))
+    sent = totals.select(F.col("chunk").alias("of"), "range", "totals")
+    own = chunks.drop("training").groupBy("chunk")
+    seated = own.cogroup(sent.groupBy("of")).applyInArrow(_pair_seater(pairs), TABLES)
+    seated = seated.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("count", "customers", "opened")))
+    vocabulary = materialize(seated, "vocabulary")
+    known = vocabulary.where("customers > 0")
+    words = _seats(known, F.sum("customers"), F.count("*"), *(F.count_if(F.col("customers") == n) for n in (1, 2)))
     # One sweep with a table per word, then one with sampled tables.
     spelling = spelling_model(*_letter_counts(known, F.lit(1)))
-    sampled = materialize(_probabilities(known, spelling, discount, tokens, different).select("word", "tables"), "word-tables")
+    sampled = materialize(_probabilities(known, spelling, words.discount, words.customers, words.tables).select("word", "tables"), "word-tables")
     tables = sampled.agg(F.sum("tables")).first()[0] or 0
     spelling = spelling_model(*_letter_counts(sampled, F.col("tables")))
-    scored = _probabilities(vocabulary, spelling, discount, tokens, tables).select("hash", "count", F.col("score").alias("value"))
-
-    places = chunks.select("chunk", F.posexplode(F.arrays_zip("stretch_hashes", "stretch_counts")).alias("slot", "x"))
-    places = places.select("chunk", (-1 - F.col("slot")).alias("slot"), F.col("x.stretch_hashes").alias("hash"), F.col("x.stretch_counts").alias("count"))
-    stretches = places.groupBy("hash").agg(F.sum("count").alias("customers"), F.count("*").alias("chunks"))
-    once, twice = (F.count_if(F.col("customers") == n).alias(f"served_{n}") for n in (1, 2))
-    seen = Observation()
-    stretches = stretches.observe(seen, F.sum("customers").alias("customers"), F.count_if(F.col("customers") > 0).alias("tables"), once, twice)
-    shared = stretches.where("chunks > 1").select("hash", F.col("customers").alias("count"), F.lit(0.0).alias("value"))
-    shared = materialize(shared, "shared-stretches")
-    totals = Stretches(seen.get["customers"] or 0, seen.get["tables"] or 0, discount_of(seen.get["served_1"], seen.get["served_2"]))
-
-    words = chunks.select("chunk", F.posexplode("words").alias("slot", "word")).select("chunk", "slot", F.xxhash64("word").alias("hash")).join(scored, "hash")
-    found = words.unionByName(places.drop("count").join(shared, "hash")).select(F.col("chunk").alias("of"), "slot", "count", F.col("value").cast("float").alias("value"))
-    own = chunks.select("chunk", "ids", "lengths", "tokens", "stretches", "stretch_lengths", "stretch_counts").groupBy("chunk")
-    scores = own.cogroup(found.groupBy("of")).applyInArrow(_chunk_scorer(totals), SCORES)
-    base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(tokens + different + 1))
+    scored = _probabilities(vocabulary, spelling, words.discount, words.customers, tables)
+    scored = scored.select("hash", "count", "opened", F.col("score").cast("float").alias("value"))
+    # A word's row has its number in the chunk's list as its range.
+    places = chunks.select(F.col("chunk").alias("of"), F.posexplode("words").alias("range", "word")).select("of", "range", F.xxhash64("word").alias("hash"))
+    found = places.join(scored, "hash").drop("hash").unionByName(sent, allowMissingColumns=True)
+    scores = own.cogroup(found.groupBy("of")).applyInArrow(_chunk_scorer(pairs, stretches), SCORES)
+    # Each token follows another, or the end of a text.
+    tokens = pairs.customers
+    base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(tokens + words.tables + 1))
     return scores.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score")
 
 

@@ -70,18 +70,40 @@ def test_equals_plain_computation(spark):
     spell = lambda words: model.spelt(model.pa.array([f"{w} ".encode() if w else b"" for w in words], model.pa.binary()))[0]
     letters = model.spelling_model(*np.unique(spell(known), return_counts=True)).ravel()
     word = lambda w: ((w in known) * (1 - discount) + (theta + discount * len(known)) * 10.0 ** letters[spell([w])].sum(dtype=float)) / (theta + len(known))
+    pairs = list(zip(["", *known], known))
+    after = lambda u, w: (((u, w) in pairs) * (1 - discount) + (theta + discount * (u in known)) * word(w)) / (theta + (u in known))
 
     def stretches(text):
         hashes = [*split_words(model.pa.array([text]), NOT_BLANK).joined().hashes.tolist(), 0]
         words, cuts = [*text.split(), ""], [k + 1 for k, h in enumerate(hashes) if h % int(model.STRETCH) == 0]
-        return [tuple(words[a:b]) for a, b in zip([0, *cuts], cuts)]
+        both = list(zip(["", *words], words))
+        return [tuple(both[a:b]) for a, b in zip([0, *cuts], cuts)]
 
     held = stretches(learnt)
-    stretch = lambda s: ((s in held) * (1 - discount) + (theta + discount * len(held)) * math.prod(map(word, s))) / (theta + len(held))
+    stretch = lambda s: ((s in held) * (1 - discount) + (theta + discount * len(held)) * math.prod(after(u, w) for u, w in s)) / (theta + len(held))
     for number, text in ((1, learnt), (2, other)):
         assert math.isclose(got[number], sum(math.log10(stretch(s)) for s in stretches(text)), rel_tol=1e-4)
 
 
+def test_word_order_changes_a_score(spark):
+    """Words in an order that training knows are likelier than the same words in another, without a copied stretch."""
+    rng = random.Random(2)
+    # Made-up words, each with two that may follow it.
+    follow = {f"w{i}": (f"w{i * 7 % 40}", f"w{(i * 3 + 1) % 40}") for i in range(40)}
+
+    def text(length):
+        words = [f"w{rng.randrange(40)}"]
+        while len(words) < length:
+            words.append(rng.choice(follow[words[-1]]))
+        return words
+
+    held = [text(30) for _ in range(20)]
+    rows = [(i, " ".join(text(30))) for i in range(200)]
+    rows += [(1000 + i, " ".join(words)) for i, words in enumerate(held)] + [(2000 + i, " ".join(rng.sample(words, 30))) for i, words in enumerate(held)]
+    scores = {r.doc_id: r.score for r in model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 1000).collect()}
+    assert all(scores[1000 + i] > scores[2000 + i] + 5 for i in range(20))
+
+
 def test_no_documents(spark):
     assert model.score_texts(spark.createDataFrame([], "doc_id bigint, text string"), F.lit(True)).count() == 0
     alone = model.score_texts(spark.createDataFrame([(1, "a b")], "doc_id bigint, text string"), F.lit(False)).first()
