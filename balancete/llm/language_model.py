@@ -45,6 +45,8 @@ END = np.uint64(0)  # stands for the end of a text, spelt as the empty word; the
 #: A word ends a stretch if its hash is a multiple of this.
 STRETCH = np.uint64(16)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Tokens or pairs of a chunk that are worked on at once, so that only results are as long as the chunk.
+AT_ONCE = 1 << 18
 
 #: Bits of the hash of a pair of words, a stretch or a word that are its key.
 KEY_BITS = 48
@@ -96,7 +98,7 @@ class _Chunk:
         self.ids.append(ids)
         self.lengths.append(words.counts)
         self.training.append(training)
-        self.slots.append(slots + self.held)
+        self.slots.append((slots + self.held).astype(np.int32))
         self.hashes.append(hashes)
         self.words.append(every.take(pa.array(at)))
         self.counts.append(learnt.astype(np.int64))
@@ -109,11 +111,12 @@ class _Chunk:
         counts = np.bincount(merged, np.concatenate(self.counts), minlength=len(hashes)).astype(np.int64)
         lengths = np.concatenate(self.lengths)
         # The end of each text is a token, the first of the chunk's words.
-        tokens = np.zeros(self.tokens + len(lengths), dtype=np.int32)
-        tokens[np.arange(self.tokens) + np.repeat(np.arange(len(lengths)), lengths)] = merged[np.concatenate(self.slots)]
+        tokens, spoken = np.zeros(self.tokens + len(lengths), dtype=np.int32), np.ones(self.tokens + len(lengths), dtype=bool)
+        spoken[np.cumsum(lengths + 1) - 1] = False
+        tokens[spoken] = merged.astype(np.int32)[np.concatenate(self.slots)]
         # Common words get small numbers, which take less room.
         common = np.argsort(-np.bincount(tokens, minlength=len(hashes)), kind="stable")
-        rank = np.argsort(common)
+        rank = np.argsort(common).astype(np.int32)
         columns = {
             "chunk": number,
             "ids": pa.concat_arrays(self.ids),
@@ -157,27 +160,41 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return hashes
 
 
+def parts(size: int) -> Iterator[slice]:
+    """Slices of ``AT_ONCE`` that cover ``size`` places."""
+    return (slice(low, low + AT_ONCE) for low in range(0, size, AT_ONCE))
+
+
 def distinct(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Different ``values`` of so many bits, ascending, and the number of each value among them."""
+    """Different ``values`` of so many bits, ascending, and the number of each value among them. Overwrites ``values``."""
     beside = len(values).bit_length()
     if bits + beside > 64:
         return np.unique(values, return_inverse=True)
     # Numbers that hold their own places sort several times faster than places by number.
-    both = np.sort(values << np.uint64(beside) | np.arange(len(values), dtype=np.uint64))
-    places = (both & np.uint64((1 << beside) - 1)).astype(np.int64)
-    both >>= np.uint64(beside)
-    new = np.append(True, both[1:] != both[:-1])
-    slots = np.zeros(len(values), dtype=np.int32)
-    slots[places] = np.cumsum(new, dtype=np.int32) - 1
-    return both[new], slots
+    values <<= np.uint64(beside)
+    values |= np.arange(len(values), dtype=np.uint64)
+    values.sort()
+    slots, found, last = np.zeros(len(values), dtype=np.int32), [], -1
+    for part in parts(len(values)):
+        places = (values[part] & np.uint64((1 << beside) - 1)).astype(np.int64)
+        own = values[part] >> np.uint64(beside)
+        new = np.append(not found or own[0] != found[-1][-1], own[1:] != own[:-1])
+        slots[places] = last + np.cumsum(new)
+        last += int(new.sum())
+        if new.any():
+            found.append(own[new])
+    return np.concatenate(found) if found else values, slots
 
 
 def by_key(keys: np.ndarray) -> np.ndarray:
     """The order of keys by those of their high bits that fit into 64 beside a place; nearly always all that matter."""
     beside = len(keys).bit_length()
-    spare = np.uint64(max(KEY_BITS + beside - 64, 0))
-    both = np.sort(keys >> spare << np.uint64(beside) | np.arange(len(keys), dtype=np.uint64))
-    return (both & np.uint64((1 << beside) - 1)).astype(np.int64)
+    both = keys >> np.uint64(max(KEY_BITS + beside - 64, 0))
+    both <<= np.uint64(beside)
+    both |= np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    both &= np.uint64((1 << beside) - 1)
+    return both.view(np.int64)
 
 
 class Spoken:
@@ -186,25 +203,39 @@ class Spoken:
     def __init__(self, row: pa.RecordBatch):
         lengths, words = (row.column(name).flatten() for name in ("lengths", "words"))
         self.lengths = lengths.to_numpy() + 1
-        self.tokens = unpacked(row.column("tokens")[0].as_py())
+        self.tokens = unpacked(row.column("tokens")[0].as_py()).astype(np.int32)
         hashes = word_hashes(words)
-        ordered = hashes[self.tokens]
-        ends = np.flatnonzero(ordered % STRETCH == 0) + 1
+        ends = np.flatnonzero((hashes % STRETCH == 0)[self.tokens]) + 1
         self.starts = np.concatenate(([0], ends[:-1]))
-        ordered = mixed(ordered + within(ends - self.starts).astype(np.uint64) * _STEP)
-        stretches, self.stretch = np.unique(np.add.reduceat(ordered, self.starts) >> np.uint64(64 - KEY_BITS), return_inverse=True)
-        del ordered
+        stretches, self.stretch = np.unique(self._stretches(hashes, ends), return_inverse=True)
         # The first word of a text follows the end of the text before, and that of the chunk its last end.
         bits = len(words).bit_length()
-        pairs, self.pair = distinct((np.roll(self.tokens, 1) << bits | self.tokens).astype(np.uint64), 2 * bits)
-        self.context, self.word = (pairs >> np.uint64(bits)).astype(np.int64), (pairs & np.uint64((1 << bits) - 1)).astype(np.int64)
-        self.pairs = mixed(hashes[self.context] * _STEP + hashes[self.word]) >> np.uint64(64 - KEY_BITS)
+        both = np.roll(self.tokens, 1).astype(np.uint64)
+        both <<= np.uint64(bits)
+        both |= self.tokens.view(np.uint32)
+        pairs, self.pair = distinct(both, 2 * bits)
+        del both
+        self.context, self.word = (pairs >> np.uint64(bits)).astype(np.int32), (pairs & np.uint64((1 << bits) - 1)).astype(np.int32)
+        # The pairs' keys take the place of the pairs.
+        self.pairs = pairs
+        for part in parts(len(pairs)):
+            pairs[part] = mixed(hashes[self.context[part]] * _STEP + hashes[self.word[part]]) >> np.uint64(64 - KEY_BITS)
         self.sides = self.pairs, stretches, hashes >> np.uint64(64 - KEY_BITS)
 
+    def _stretches(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Keys of all stretches, in the chunk's order."""
+        cuts = np.unique(np.append(np.searchsorted(self.starts, np.arange(0, len(self.tokens), AT_ONCE)), len(ends)))
+        keys = [np.zeros(0, dtype=np.uint64)]
+        for low, high in pairwise(cuts):
+            starts, sizes = self.starts[low:high], ends[low:high] - self.starts[low:high]
+            ordered = mixed(hashes[self.tokens[starts[0] : ends[high - 1]]] + within(sizes).astype(np.uint64) * _STEP)
+            keys.append(np.add.reduceat(ordered, starts - starts[0]) >> np.uint64(64 - KEY_BITS))
+        return np.concatenate(keys)
+
     def keys(self, training: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Ranges of keys with the steps between these and their counts in ``training`` documents: pairs, stretches, then words."""
         learnt = np.repeat(training, self.lengths)
-        together, copied = (np.bincount(slots, own).astype(np.int64) for slots, own in ((self.pair, learnt), (self.stretch, learnt[self.starts])))
+        together, copied = (np.bincount(slots[own], minlength=len(keys)) for slots, own, keys in ((self.pair, learnt, self.pairs), (self.stretch, learnt[self.starts], self.sides[1])))
         first = 0
         for keys, own, ranges in zip(self.sides, (together, copied, counts), (PAIR_RANGES, STRETCH_RANGES, WORD_RANGES), strict=True):
             order = by_key(keys)
@@ -218,13 +249,18 @@ class Spoken:
 
     def counted(self, found: pa.Table) -> Counted:
         """What came back for this chunk's keys."""
-        answers = np.concatenate([unpacked(x, 8) for x in found.sort_by("range").column("totals").to_pylist()])
-        totals = []
-        for keys, own in zip(self.sides, np.split(answers, np.cumsum([len(keys) for keys in self.sides[:-1]])), strict=True):
+        answers, totals = iter(found.sort_by("range").column("totals")), []
+        for keys in self.sides:
+            order, held = by_key(keys), 0
             totals.append(np.zeros(len(keys), dtype=np.int64))
-            totals[-1][by_key(keys)] = own
+            while held < len(keys):
+                own = unpacked(next(answers).as_py(), 8)
+                totals[-1][order[held : held + len(own)]] = own
+                held += len(own)
         together, copied, alone = totals
-        return Counted(together >> 1, together & 1, copied >> 1, alone >> 1)
+        stands = (together & 1).astype(bool)
+        together >>= 1
+        return Counted(together, stands, copied >> 1, alone >> 1)
 
 
 @dataclass
@@ -416,10 +452,10 @@ def _seats(rows: DataFrame, *sums: Column) -> Seats:
     return Seats(customers, dishes, discount_of(once, twice))
 
 
-def pair_tables(spoken: Spoken, counted: Counted, pairs: Seats) -> np.ndarray:
-    """Tables of each pair's second word in the restaurant of its first, after a sweep that begins with a table for every customer."""
-    fresh = (CONCENTRATION + pairs.discount * counted.words[spoken.context]) * (counted.words[spoken.word] / max(pairs.customers, 1))
-    return seat(hashed_draws(spoken.pairs, 0), counted.pairs, fresh, pairs.discount)
+def pair_tables(spoken: Spoken, counted: Counted, pairs: Seats, part: slice) -> np.ndarray:
+    """Tables of the second word of each pair in ``part`` in the restaurant of its first, after a sweep that begins with a table for every customer."""
+    fresh = (CONCENTRATION + pairs.discount * counted.words[spoken.context[part]]) * (counted.words[spoken.word[part]] / max(pairs.customers, 1))
+    return seat(hashed_draws(spoken.pairs[part], 0), counted.pairs[part], fresh, pairs.discount)
 
 
 def _pair_seater(pairs: Seats) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -429,9 +465,12 @@ def _pair_seater(pairs: Seats) -> Callable[[pa.Table, pa.Table], pa.Table]:
         row = chunk.to_batches()[0]
         spoken = Spoken(row)
         counted = spoken.counted(found)
-        tables = pair_tables(spoken, counted, pairs) * counted.stands
         listed, counts = (row.column(name).flatten() for name in ("words", "counts"))
-        customers, opened = (np.bincount(side, tables, minlength=len(listed)).astype(np.int64) for side in (spoken.word, spoken.context))
+        customers, opened = np.zeros((2, len(listed)), dtype=np.int64)
+        for part in parts(len(spoken.pairs)):
+            tables = pair_tables(spoken, counted, pairs, part) * counted.stands[part]
+            for total, side in ((customers, spoken.word), (opened, spoken.context)):
+                total += np.bincount(side[part], tables, minlength=len(listed)).astype(np.int64)
         return pa.table([listed, counts, pa.array(customers), pa.array(opened)], names=["word", "count", "customers", "opened"])
 
     return run
@@ -446,9 +485,10 @@ def _chunk_scorer(pairs: Seats, stretches: Seats) -> Callable[[pa.Table, pa.Tabl
         counts, opened, alone = np.zeros((3, len(slots)))
         for own, name in ((counts, "count"), (opened, "opened"), (alone, "value")):
             own[slots] = words.column(name).to_numpy()
-        known = counted.pairs - pairs.discount * pair_tables(spoken, counted, pairs)
-        weight = CONCENTRATION + pairs.discount * opened[spoken.context]
-        after = _log_sum(known, weight, alone[spoken.word]) - np.log10(CONCENTRATION + counts[spoken.context])
+        after = np.zeros(len(spoken.pairs))
+        for part in parts(len(after)):
+            known, context = counted.pairs[part] - pairs.discount * pair_tables(spoken, counted, pairs, part), spoken.context[part]
+            after[part] = _log_sum(known, CONCENTRATION + pairs.discount * opened[context], alone[spoken.word[part]]) - np.log10(CONCENTRATION + counts[context])
         spelt_out = np.add.reduceat(after[spoken.pair], spoken.starts)
         known, weight = counted.stretches - stretches.discount * np.minimum(counted.stretches, 1), CONCENTRATION + stretches.discount * stretches.tables
         stretch_scores = _log_sum(known[spoken.stretch], weight, spelt_out) - np.log10(CONCENTRATION + stretches.customers)

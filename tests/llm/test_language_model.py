@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -108,3 +109,19 @@ def test_no_documents(spark):
     assert model.score_texts(spark.createDataFrame([], "doc_id bigint, text string"), F.lit(True)).count() == 0
     alone = model.score_texts(spark.createDataFrame([(1, "a b")], "doc_id bigint, text string"), F.lit(False)).first()
     assert (alone.n_tokens, alone.n_known, alone.train_tokens) == (3, 0, 0) and math.isfinite(alone.score)
+
+
+def test_memory_for_a_chunk():
+    """Beside its tokens and pairs of words, a chunk needs little room: both of its numbers, and a key for each pair."""
+    rng, length = np.random.default_rng(3), 1 << 21
+    words = [b"", *(f"w{i} ".encode() for i in range(1, 2000))]
+    tokens = rng.integers(1, len(words), length)
+    tokens[-1] = 0
+    columns = {"lengths": np.array([length - 1]), "tokens": model.packed(tokens), "words": model.pa.array(words, model.pa.binary())}
+    row = model.pa.RecordBatch.from_arrays([model._single(value) for value in columns.values()], list(columns))
+    tracemalloc.start()
+    spoken = model.Spoken(row)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (spoken.word[spoken.pair] == tokens).all() and (spoken.context[spoken.pair] == np.roll(tokens, 1)).all()
+    assert peak < 40 * length
