@@ -73,13 +73,14 @@ def frequent_hashes(rows: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]]
         for number in least:
             own = np.zeros(_OWN, dtype=bool)
             own[found[first[totals >= number]] >> 15] = True
-            parts.append(np.packbits(own, bitorder="little").tobytes())
+            parts.append(pa.compress(np.packbits(own, bitorder="little").tobytes(), codec="zstd", asbytes=True))
         return pa.table({"bucket": group.column("bucket")[:1], "bits": pa.array([parts], pa.list_(pa.binary()))})
 
     sent = rows.mapInArrow(send, "bucket int, size int, steps binary, counts binary")
     found = sent.groupBy("bucket").applyInArrow(add_up, "bucket int, bits array<binary>").toArrow()  # at most BUCKETS rows
     out = [np.zeros((BUCKETS, _OWN // 8), dtype=np.uint8) for _ in least]
-    for bucket, parts in zip(found.column("bucket").to_pylist(), found.column("bits").to_pylist(), strict=True):
+    # One bucket's bits are unpacked at a time, so that the driver holds all of them only once.
+    for bucket, parts in zip(found.column("bucket"), found.column("bits"), strict=True):
         for bits, part in zip(out, parts, strict=True):
-            bits[bucket] = np.frombuffer(part, dtype=np.uint8)
+            bits[bucket.as_py()] = np.frombuffer(pa.decompress(part.as_py(), _OWN // 8, codec="zstd"), dtype=np.uint8)
     return [bits.ravel() for bits in out]

@@ -258,6 +258,7 @@ def passage_links(texts: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(repeated_shingles(texts))
     schema = "name bigint, begin int, shingles array<int>, keys array<bigint>, places array<int>"
     found = materialize(texts.mapInArrow(_keyed(shared), schema), "passage-windows")
+    shared.destroy()
     windows = found.select("name", "begin", F.inline(F.arrays_zip("keys", "places")))
     keyed = windows.select(F.col("keys").alias("key"), "name", F.struct("begin", F.col("places").alias("place")).alias("at"))
     links = _joined(found, keyed)

@@ -1,5 +1,7 @@
 """Frequent hashes against plain counts."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,3 +25,14 @@ def test_bits_equal_plain_counts(spark, monkeypatch):
 def test_no_rows(spark):
     (bits,) = frequent.frequent_hashes(spark.createDataFrame([], "n bigint"), lambda batches: iter(()), (1,))
     assert len(bits) == frequent.BITS // 8 and not bits.any()
+
+
+def test_driver_holds_the_bits_once(spark):
+    rows = spark.range(20_000)
+    own = lambda batches: (mixed(batch.column("id").to_numpy().astype(np.uint64)) for batch in batches)
+    tracemalloc.start()
+    (bits,) = frequent.frequent_hashes(rows, own, (1,))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert frequent.is_set(bits, mixed(np.arange(20_000, dtype=np.uint64))).all()
+    assert peak < 1.5 * bits.nbytes
